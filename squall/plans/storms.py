@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from squall.config import read_table
 from squall.operators import cleaning, labeling
+from squall.operators.metrics import confusion, exact_auc, weighted_metrics
 from squall.plans.exploration import wind_anomaly_frame
 from squall.schemas import FEATURES
 from squall.sources.storms import ingest_storms, with_begin_hour
@@ -102,3 +103,20 @@ def storm_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_storm_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind anomaly days with the number of storm events that began that day."""
     return labeling.anomaly_storm_days(wind_anomaly_frame(_clean(spark, data_dir)), _reports(spark, data_dir))
+
+
+# Stand-in predictor and score used to check the metric definitions on real labels.
+RULE_GUST = 15.0
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and weighted metrics of the rule 'yes when gust >= 15' on honest labels."""
+    ex = labelled_examples_dedup(spark, data_dir)
+    pred = ex.withColumn("_rule", F.when(F.col("gst") >= RULE_GUST, "yes").otherwise("no"))
+    return weighted_metrics(confusion(pred, "label", "_rule"))
+
+
+def rule_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of gust speed as a score for the honest storm label (ties count half)."""
+    ex = labelled_examples_dedup(spark, data_dir)
+    return exact_auc(ex, "gst", F.col("label") == "yes")
