@@ -1,11 +1,12 @@
 """Exact, seeded, partition-independent sampling: stratified split, undersampling, folds.
 
 Each row gets a pseudo-random position from a hash of the seed and its row
-key, then a rank within its class. Ranks come from a two-level scheme that
-never puts a whole class on one task: rows are spread over hash buckets,
-bucket sizes per class are counted (a tiny table), and a row's rank is its
-bucket's offset plus its position inside the bucket. The result depends only
-on the rows and the seed.
+key, and a class is ordered by that hash. Rows are spread over hash buckets
+whose number grows with the data; bucket sizes per class (a table of at most
+classes x buckets rows) give every bucket's offset in its class order. Taking
+the first k rows of a class then needs a row number only inside the one
+bucket that straddles k; every other bucket is wholly in or wholly out. The
+result depends only on the rows and the seed.
 """
 
 from __future__ import annotations
@@ -18,31 +19,60 @@ from pyspark.sql import functions as F
 
 TRAIN, TEST = "train", "test"
 
-# Buckets per class for ranking; a bucket holds about n / RANK_BUCKETS rows.
-RANK_BUCKETS = 1024
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 64
+MAX_BUCKETS = 65_536
 
 
-def _order_key(key_cols: Sequence[str], seed: int, salt: str) -> F.Column:
-    return F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(c) for c in key_cols])
+def bucket_count(rows: int) -> int:
+    """Hash buckets for ``rows`` rows: about a million rows each, within fixed bounds."""
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET))))
 
 
-def class_ranks(
-    df: DataFrame, label: str, key_cols: Sequence[str], seed: int, salt: str, buckets: int = RANK_BUCKETS
+def _keyed(df: DataFrame, key_cols: Sequence[str], seed: int, salt: str, buckets: int) -> DataFrame:
+    h = F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(c) for c in key_cols])
+    return df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+
+
+def class_counts(df: DataFrame, label: str) -> dict:
+    return {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def take_first(
+    df: DataFrame, label: str, key_cols: Sequence[str], quota: dict, seed: int, salt: str, rows: int | None = None
 ) -> DataFrame:
-    """Add ``_rank`` (0-based) within each class, in seeded hash order.
+    """Add ``_take``: true for the first ``quota[class]`` rows of each class in seeded hash order.
 
-    Ties of the hash are broken by the key columns, so ranks are a total order.
+    Ties of the hash are broken by the key columns, so the order is total.
     """
-    h = _order_key(key_cols, seed, salt)
-    keyed = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
-    sizes = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
-    before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0))).select(label, "_b", "_off")
-    inner = Window.partitionBy(label, "_b").orderBy("_h", *key_cols)
-    ranked = keyed.join(F.broadcast(offsets), [label, "_b"]).withColumn(
-        "_rank", F.col("_off") + F.row_number().over(inner) - 1
+    rows = sum(class_counts(df, label).values()) if rows is None else rows
+    keyed = _keyed(df, key_cols, seed, salt, bucket_count(rows))
+    sizes = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("n")).collect()
+    per_class: dict = {}
+    for r in sizes:
+        per_class.setdefault(r[label], []).append((r["_b"], r["n"]))
+    plan = []
+    for cls, buckets in per_class.items():
+        want = quota.get(cls, 0)
+        offset = 0
+        for b, n in sorted(buckets):
+            if offset + n <= want:
+                plan.append((cls, b, "all", 0))
+            elif offset < want:
+                plan.append((cls, b, "boundary", want - offset))
+            offset += n
+    spark = df.sparkSession
+    status = spark.createDataFrame(plan, f"{label} string, _b long, _status string, _need long")
+    joined = keyed.join(F.broadcast(status), [label, "_b"], "left")
+    outside = joined.where(F.coalesce(F.col("_status"), F.lit("none")) != "boundary").withColumn(
+        "_take", F.col("_status") == "all"
+    )
+    inside = Window.partitionBy(label, "_b").orderBy("_h", *key_cols)
+    boundary = joined.where(F.col("_status") == "boundary").withColumn(
+        "_take", F.row_number().over(inside) <= F.col("_need")
     )
-    return ranked.drop("_h", "_b", "_off")
+    out = outside.unionByName(boundary).withColumn("_take", F.coalesce("_take", F.lit(False)))
+    return out.drop("_h", "_b", "_status", "_need")
 
 
 def split_sizes(counts: dict[str, int], test_share: float = 0.2) -> dict[str, int]:
@@ -68,33 +98,39 @@ def split_sizes(counts: dict[str, int], test_share: float = 0.2) -> dict[str, in
 def stratified_split(
     df: DataFrame, label: str, key_cols: Sequence[str], test_share: float = 0.2, seed: int = 42
 ) -> DataFrame:
-    """Add ``split`` ('train' or 'test') with exact per-class sizes.
-
-    Class counts come from one small aggregate; the assignment itself is a
-    rank comparison, so every row lands in exactly one split.
-    """
-    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    sizes = split_sizes(counts, test_share)
-    ranked = class_ranks(df, label, key_cols, seed, "split")
-    quota = F.create_map(*[x for c, k in sizes.items() for x in (F.lit(c), F.lit(k))]) if sizes else F.create_map()
-    limit = F.coalesce(quota[F.col(label)], F.lit(0))
-    return ranked.withColumn("split", F.when(F.col("_rank") < limit, F.lit(TRAIN)).otherwise(F.lit(TEST))).drop("_rank")
+    """Add ``split`` ('train' or 'test') with exact per-class sizes; every row lands in one split."""
+    counts = class_counts(df, label)
+    taken = take_first(df, label, key_cols, split_sizes(counts, test_share), seed, "split", sum(counts.values()))
+    return taken.withColumn("split", F.when(F.col("_take"), F.lit(TRAIN)).otherwise(F.lit(TEST))).drop("_take")
 
 
 def undersample(df: DataFrame, label: str, key_cols: Sequence[str], seed: int = 42, per_class: int | None = None) -> DataFrame:
     """Keep exactly ``per_class`` rows of each class (default: the smallest class count).
 
-    Rows are chosen without replacement by a seeded rank salted apart from
-    the split, so the sample does not follow the split order.
+    Rows are chosen without replacement by a seeded order salted apart from
+    the split, so the sample does not follow the split order. An absent
+    class counts as 0, so a one-class input yields no rows.
     """
+    counts = class_counts(df, label)
     if per_class is None:
-        counts = [r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()]
-        per_class = min(counts) if len(counts) > 1 else 0
-    ranked = class_ranks(df, label, key_cols, seed, "undersample")
-    return ranked.where(F.col("_rank") < F.lit(per_class)).drop("_rank")
+        per_class = min(counts.values()) if len(counts) > 1 else 0
+    taken = take_first(df, label, key_cols, {c: per_class for c in counts}, seed, "undersample", sum(counts.values()))
+    return taken.where("_take").drop("_take")
 
 
 def stratified_folds(df: DataFrame, label: str, key_cols: Sequence[str], folds: int = 3, seed: int = 42) -> DataFrame:
-    """Add ``fold`` (0..folds-1): near-equal folds, each holding both classes when it can."""
-    ranked = class_ranks(df, label, key_cols, seed, "folds")
-    return ranked.withColumn("fold", (F.col("_rank") % F.lit(folds)).cast("int")).drop("_rank")
+    """Add ``fold`` (0..folds-1): near-equal folds, each holding both classes when it can.
+
+    A row's fold is its rank in its class modulo ``folds``; the rank is its
+    bucket's offset plus its row number inside the bucket.
+    """
+    counts = class_counts(df, label)
+    keyed = _keyed(df, key_cols, seed, "folds", bucket_count(sum(counts.values())))
+    sizes = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0))).select(label, "_b", "_off")
+    inner = Window.partitionBy(label, "_b").orderBy("_h", *key_cols)
+    ranked = keyed.join(F.broadcast(offsets), [label, "_b"]).withColumn(
+        "_rank", F.col("_off") + F.row_number().over(inner) - 1
+    )
+    return ranked.withColumn("fold", (F.col("_rank") % F.lit(folds)).cast("int")).drop("_h", "_b", "_off", "_rank")
