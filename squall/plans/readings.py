@@ -6,12 +6,14 @@ a lazy DataFrame; nothing is collected except the one-row pruning decision.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.config import read_table
+from squall.config import read_table, run_dir
 from squall.operators import cleaning, curation, profiling
-from squall.schemas import MEASURES, TIME_PARTS
+from squall.schemas import FEATURES, MEASURES, TIME_PARTS
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +37,18 @@ def sparse_column_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned readings with the five model features."""
-    return cleaning.complete_readings(_readings(spark, data_dir))
+    """Cleaned readings with the five model features.
+
+    Writes the missing-value report before and after cleaning to a run
+    folder; fails naming any model feature that pruning removes.
+    """
+    readings = _readings(spark, data_dir)
+    cleaned, kept = cleaning.clean_readings(readings)
+    cleaning.require_features(kept)
+    reports = run_dir(spark, "complete-readings")
+    cleaning.missing_profile(readings).write.parquet(os.path.join(reports, "missing_before"))
+    cleaning.missing_profile(cleaned, kept).write.parquet(os.path.join(reports, "missing_after"))
+    return cleaned.select("obs_id", "station_id", "ts", *FEATURES)
 
 
 def invalid_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +103,16 @@ def approx_daily_wind_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return profiling.approx_daily_quantiles(clean, "wspd")
 
 
-def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated readings: one row per station and time, latest load wins."""
+def readings_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Curated readings: one row per station and time, latest load wins.
+
+    The readings are merged into the curated table under ``table`` (a new
+    one in a run folder by default); merging the same input again leaves it
+    unchanged.
+    """
     valid = cleaning.valid_readings(_readings(spark, data_dir))
-    return curation.curated_view(curation.upsert_readings(None, valid))
+    folder = table or os.path.join(run_dir(spark, "curated"), "readings")
+    return curation.curated_view(curation.merge_into_table(spark, folder, valid))
 
 
 def duplicate_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,8 +44,10 @@ def _decoded(spark: SparkSession, data_dir: str, keep=("partition", "offset")) -
 # -- snapshots ---------------------------------------------------------------
 
 def snapshot_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed station rows of landed snapshot text (lines with a wrong field count set aside)."""
-    return _parsed(spark, data_dir)
+    """Typed station rows of landed snapshot text; lines with a wrong field count are quarantined."""
+    parsed, rejected = parse_snapshots(read_table(spark, data_dir, "snapshot_lines"))
+    rejected.write.parquet(os.path.join(run_dir(spark, "snapshot-parse"), "quarantine"))
+    return parsed
 
 
 def snapshot_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.config import read_table
+from squall.config import read_table, run_dir
 from squall.operators import cleaning, labeling
 from squall.operators.metrics import confusion, exact_auc, weighted_metrics
 from squall.plans.exploration import wind_anomaly_frame
@@ -26,9 +28,16 @@ def _storm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storm_reports_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per storm event with its begin hour, trimmed type and validity."""
-    table, _ = ingest_storms(read_table(spark, data_dir, "storm_reports"))
-    return table
+    """One row per storm event with its begin hour, trimmed type and validity.
+
+    Writes the storm table and the quarantine of rows without a usable begin
+    hour to a run folder and returns the table as written.
+    """
+    table, quarantine = ingest_storms(read_table(spark, data_dir, "storm_reports"))
+    run = run_dir(spark, "storm-ingest")
+    table.write.parquet(os.path.join(run, "storms"))
+    quarantine.write.parquet(os.path.join(run, "quarantine"))
+    return spark.read.parquet(os.path.join(run, "storms"))
 
 
 def storm_hour_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +58,13 @@ def labelled_examples_frame(spark: SparkSession, data_dir: str, readings: DataFr
 
 
 def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training examples as the two stacked outer joins give them, label 'yes' or 'no'."""
-    ex = labelled_examples_frame(spark, data_dir)
-    return ex.select("obs_id", "event_id", "copy", *FEATURES, "label")
+    """Training examples as the two stacked outer joins give them, label 'yes' or 'no'.
+
+    The table is written with its full row keys (obs_id, event_id, dup, copy).
+    """
+    path = os.path.join(run_dir(spark, "labelled"), "examples")
+    labelled_examples_frame(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path).select("obs_id", "event_id", "copy", *FEATURES, "label")
 
 
 def labelled_examples_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,8 +66,8 @@ def names_lines(classified: DataFrame) -> DataFrame:
     return heads.withColumn("next_start", F.lead("start").over(nxt))
 
 
-def _data_with_layout(classified: DataFrame, heads: DataFrame) -> DataFrame:
-    data = classified.where(F.col("kind") == "data")
+def _data_with_layout(classified: DataFrame, heads: DataFrame, only_data: bool = True) -> DataFrame:
+    data = classified.where(F.col("kind") == "data") if only_data else classified
     h = broadcast_if_small(heads).alias("h")
     d = data.alias("d")
     cond = (
@@ -120,6 +120,7 @@ def _parse(data: DataFrame) -> DataFrame:
         "line_no",
         "line",
         "text",
+        "kind",
         station_of_file("file_name").alias("station_id"),
         ts.alias("ts"),
         *[p.alias(name) for p, name in zip(parts, ("yr", "mo", "dy", "hr", "mi"))],
@@ -156,32 +157,32 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
     header + blank + data + rejected lines equal the file's line count;
     repeated lines are accepted lines whose trimmed text already occurred.
+    One aggregation over all lines (after the layout range join) gives every
+    count; the layouts come from the small header table.
     """
     classified = classify_lines(lines)
     heads = names_lines(classified)
-    parsed = _parse(_data_with_layout(classified, heads))
-    accepted = parsed.where(F.col("reason").isNull())
-    per_file = classified.groupBy("file_name").agg(
+    parsed = _parse(_data_with_layout(classified, heads, only_data=False))
+    accepted = (F.col("kind") == "data") & F.col("reason").isNull()
+    per_file = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("kind") == "header").alias("header_lines"),
         F.count_if(F.col("kind") == "blank").alias("blank_lines"),
-        F.count_if(F.col("kind") == "data").alias("data_kind_lines"),
-    )
-    acc = accepted.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"), F.count_distinct("text").alias("distinct_data")
+        F.count_if(accepted).alias("data_lines"),
+        F.count_if((F.col("kind") == "data") & ~accepted).alias("rejected_lines"),
+        F.count_distinct(F.when(accepted, F.col("text"))).alias("distinct_data"),
     )
     first_layout = heads.groupBy("file_name").agg(F.min_by("layout", "start").alias("layout"))
-    out = per_file.join(acc, "file_name", "left").join(first_layout, "file_name", "left")
-    data_lines = F.coalesce("data_lines", F.lit(0))
+    out = per_file.join(broadcast_if_small(first_layout), "file_name", "left")
     return out.select(
         "file_name",
         F.coalesce("layout", F.lit(UNKNOWN)).alias("layout"),
         F.col("lines").cast("bigint"),
         F.col("header_lines").cast("bigint"),
         F.col("blank_lines").cast("bigint"),
-        data_lines.cast("bigint").alias("data_lines"),
-        (F.col("data_kind_lines") - data_lines).cast("bigint").alias("rejected_lines"),
-        (data_lines - F.coalesce("distinct_data", F.lit(0))).cast("bigint").alias("repeated_lines"),
+        F.col("data_lines").cast("bigint"),
+        F.col("rejected_lines").cast("bigint"),
+        (F.col("data_lines") - F.col("distinct_data")).cast("bigint").alias("repeated_lines"),
     )
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from squall.config import read_table
 from squall.operators import curation, metrics, sampling
+from squall.operators.cleaning import valid_readings
 
 
 def _examples(spark, n_no=80, n_yes=20):
@@ -125,3 +128,12 @@ def test_upsert_is_order_and_rerun_independent(spark):
     assert view(once) == view(split) == view(rerun)
     winner = {r["station_id"]: r for r in curation.curated_view(once).collect()}
     assert winner["a"]["obs_id"] == 3 and winner["a"]["versions"] == 3 and winner["b"]["versions"] == 1
+
+
+def test_merge_into_table_rerun_leaves_it_unchanged(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="squall-curated-") + "/readings"
+    valid = valid_readings(read_table(spark, sf0001, "readings"))
+    first = sorted(tuple(r) for r in curation.curated_view(curation.merge_into_table(spark, folder, valid)).collect())
+    again = sorted(tuple(r) for r in curation.curated_view(curation.merge_into_table(spark, folder, valid)).collect())
+    assert first == again
+    assert len(first) == valid.select("station_id", "ts").distinct().count()
