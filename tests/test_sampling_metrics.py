@@ -133,7 +133,7 @@ def test_upsert_is_order_and_rerun_independent(spark):
 def test_merge_into_table_rerun_leaves_it_unchanged(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="squall-curated-") + "/readings"
     valid = valid_readings(read_table(spark, sf0001, "readings"))
-    first = sorted(tuple(r) for r in curation.curated_view(curation.merge_into_table(spark, folder, valid)).collect())
-    again = sorted(tuple(r) for r in curation.curated_view(curation.merge_into_table(spark, folder, valid)).collect())
-    assert first == again
-    assert len(first) == valid.select("station_id", "ts").distinct().count()
+    first = curation.curated_view(curation.merge_into_table(spark, folder, valid))
+    again = curation.curated_view(curation.merge_into_table(spark, folder, valid))
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    assert first.count() == valid.select("station_id", "ts").distinct().count()
