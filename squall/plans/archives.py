@@ -117,3 +117,17 @@ def wave_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.unpersist()
     waves.unpersist()
     return spark.read.parquet(os.path.join(run, "daily"))
+
+
+def archive_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected archive lines per file and reason, with the first and last rejected line number.
+
+    Reasons: no_header (no names line above), field_count, time_not_integer,
+    invalid_time, bad_measure; for monitoring what archive landing drops.
+    """
+    _, rejected = parse_archive(read_table(spark, data_dir, "archive_lines"), strict=False)
+    return rejected.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+    )

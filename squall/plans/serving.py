@@ -198,3 +198,17 @@ def live_storm_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.predictions(spark, out, LIVE_SCHEMA).select(
         "snapshot_id", "line_no", "station_id", *FEATURES, "probability", F.col("prediction")
     )
+
+
+def snapshot_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot: lines parsed, lines set aside for a wrong field count, and their share."""
+    lines = read_table(spark, data_dir, "snapshot_lines")
+    parsed, rejected = parse_snapshots(lines)
+    ok = parsed.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("parsed_lines"))
+    bad = rejected.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("rejected_lines"))
+    out = ok.join(bad, "snapshot_id", "full").select(
+        "snapshot_id",
+        F.coalesce("parsed_lines", F.lit(0)).alias("parsed_lines"),
+        F.coalesce("rejected_lines", F.lit(0)).alias("rejected_lines"),
+    )
+    return out.withColumn("rejected_share", F.col("rejected_lines") / (F.col("parsed_lines") + F.col("rejected_lines")))
