@@ -142,20 +142,23 @@ def station_completeness(valid: DataFrame) -> DataFrame:
     return out.withColumn("coverage", F.col("observed_days") / F.col("span_days"))
 
 
-def approx_station_days(valid: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_station_days(valid: DataFrame, lg_config_k: int = 14, exact_below: int = 2000) -> DataFrame:
     """Approximate distinct station-days per year, exact where the count is small.
 
-    A HyperLogLog++ sketch per year (relative error ``rsd``) gives the
-    estimate in one aggregation. Years whose estimate falls under
+    One pass builds a HyperLogLog sketch of (station, day) per station and
+    year; sketches are mergeable, so a second, tiny aggregation unions them
+    per year and counts the stations exactly. ``lg_config_k=14`` gives about
+    0.8 percent standard error. Years whose estimate falls under
     ``exact_below`` are recounted exactly over their rows only, so small
     counts carry no sketch error while large years never pay for a distinct.
     """
-    keyed = valid.select(
-        F.year("ts").alias("year"), "station_id", F.to_date("ts").alias("day")
+    keyed = valid.select(F.year("ts").alias("year"), "station_id", F.to_date("ts").alias("day"))
+    per_station = keyed.groupBy("year", "station_id").agg(
+        F.hll_sketch_agg(F.xxhash64("station_id", "day"), lg_config_k).alias("_sk")
     )
-    est = keyed.groupBy("year").agg(
-        F.approx_count_distinct(F.concat_ws("|", "station_id", F.col("day").cast("string")), rsd).alias("station_days"),
-        F.count_distinct("station_id").alias("stations"),
+    est = per_station.groupBy("year").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("station_days"),
+        F.count(F.lit(1)).alias("stations"),
     )
     small_years = [r["year"] for r in est.where(F.col("station_days") < exact_below).select("year").collect()]
     if small_years:

@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import oracle
+from squall.operators.cleaning import valid_readings
+from squall.operators.profiling import approx_station_days
 from squall.plans import readings, serving
 
 FEATURES = ("WDIR", "WSPD", "GST", "PRES", "ATMP")
@@ -116,3 +118,10 @@ def test_approx_daily_quantiles_within_rank_tolerance(spark, sf001):
         for q, col in ((0.5, "p50"), (0.9, "p90")):
             ranks = [i for i, v in enumerate(vs) if v == r[col]]
             assert ranks and min(abs(i - (len(vs) - 1) * q) for i in ranks) <= max(1, 0.01 * len(vs))
+
+
+def test_station_day_sketch_alone_is_within_five_percent(spark, sf001):
+    exact = dict(oracle.duck(sf001).sql(EXACT_STATION_DAYS).fetchall())
+    valid = valid_readings(spark.read.parquet(f"{sf001}/readings.parquet"))
+    for r in approx_station_days(valid, exact_below=0).collect():
+        assert abs(r["station_days"] - exact[r["year"]]) <= 0.05 * exact[r["year"]]
