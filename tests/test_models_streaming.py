@@ -114,3 +114,18 @@ def test_scorer_stream_quarantines_and_equals_batch(spark, sf0001):
     assert bad.count() == decoded.where(~F.col("valid")).count() > 0
     _run(scoring.start_scorer(spark, stream_parquet(spark, src, MESSAGE_SCHEMA), model, out, cp, available_now=True))
     assert scoring.predictions(spark, out).count() == got.count()
+
+
+def test_boosted_trees_do_not_depend_on_partitioning(spark):
+    df = models.with_label_index(_planted(spark))
+    params = BoostParams(rounds=3, max_depth=3)
+    a = train_boosted_trees(df, models.LABEL_INDEX, params=params)
+    b = train_boosted_trees(df.repartition(5), models.LABEL_INDEX, params=params)
+    assert a.thresholds == b.thresholds
+    assert [sorted(t) for t in a.trees] == [sorted(t) for t in b.trees]
+    for ta, tb in zip(a.trees, b.trees):
+        for k in ta:
+            if "leaf" in ta[k]:
+                assert ta[k]["leaf"] == pytest.approx(tb[k]["leaf"], abs=1e-12)
+            else:
+                assert ta[k] == tb[k]
