@@ -18,7 +18,7 @@ from squall.operators import cleaning, profiling, timeseries
 from squall.operators.joins import broadcast_if_small
 from squall.plans.exploration import HOURS
 from squall.schemas import ARCHIVE_MEASURES, TIME_PARTS, WAVE_MEASURES
-from squall.sources.archive import load_report, parse_archive, validate_files
+from squall.sources.archive import ACCEPTED_COLUMNS, load_report, parse_archive, parsed_lines, validate_files
 
 
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +27,14 @@ def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the typed table and the quarantine to a run folder and returns the
     typed table as written.
     """
-    accepted, rejected = parse_archive(read_table(spark, data_dir, "archive_lines"))
+    parsed = parsed_lines(read_table(spark, data_dir, "archive_lines"))
     run = run_dir(spark, "archive-ingest")
-    accepted.write.parquet(os.path.join(run, "readings"))
-    rejected.write.parquet(os.path.join(run, "quarantine"))
-    return spark.read.parquet(os.path.join(run, "readings"))
+    status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
+    # one parse, written once: typed readings and quarantined lines are two partitions
+    tagged = parsed.withColumn("status", status)
+    tagged.write.partitionBy("status").parquet(os.path.join(run, "lines"))
+    written = spark.read.schema(tagged.schema).parquet(os.path.join(run, "lines"))
+    return written.where(F.col("status") == "accepted").select(*ACCEPTED_COLUMNS)
 
 
 def archive_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,6 +152,22 @@ def parse_archive(lines: DataFrame, strict: bool = True) -> tuple[DataFrame, Dat
     return accepted, rejected
 
 
+def parsed_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
+    """Every data line with its typed fields and ``reason`` (null when accepted), in one frame.
+
+    Lets a job write accepted readings and quarantined lines from a single
+    parse, e.g. as two partitions of one table.
+    """
+    classified = classify_lines(lines)
+    heads = names_lines(classified)
+    if strict:
+        bad = heads.where(F.col("layout") == UNKNOWN).select("file_name").distinct().limit(20).collect()
+        if bad:
+            names = ", ".join(sorted(r["file_name"] for r in bad))
+            raise ArchiveLayoutError(f"names line matches neither archive layout in: {names}")
+    return _parse(_data_with_layout(classified, heads)).select(*ACCEPTED_COLUMNS, "line", "reason")
+
+
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per file: layout of its first names line and counts of each kind of line.
 
