@@ -165,6 +165,27 @@ def compare(spark: SparkSession, p: Prepared, save: bool = True) -> DataFrame:
     return _row_frame(spark, rows, COMPARISON_SCHEMA)
 
 
+def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and feature, the share of the model's splitting power the feature carries.
+
+    Forest and gradient-boosted trees report MLlib's impurity-based
+    importances; the second-order booster reports total split gain. Each
+    model's shares sum to 1, so the models can be compared feature by feature.
+    """
+    p = prepare(spark, data_dir)
+    shares = {
+        "random_forest": list(_fit_forest(p).stages[-1].featureImportances.toArray()),
+        "gbt": list(_fit_gbt(p).stages[-1].featureImportances.toArray()),
+        "boosted_trees": _fit_boosted(p).feature_importances(),
+    }
+    rows = [
+        {"model": m, "feature": f, "importance": float(v[i]),
+         "rank": 1 + sum(1 for w in v if w > v[i])}
+        for m, v in shares.items() for i, f in enumerate(FEATURES)
+    ]
+    return _row_frame(spark, rows, "model string, feature string, importance double, rank int")
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest, gradient-boosted and second-order boosted models compared on one test split."""
     return compare(spark, prepare(spark, data_dir))

@@ -102,3 +102,15 @@ def test_model_comparison_ranks_three_models_above_the_floor(spark, sf001):
         assert r["auc"] >= 0.75, r
         assert r["weighted_recall"] == pytest.approx(r["accuracy"])
         assert r["test_error"] == pytest.approx(1 - r["weighted_f1"])
+
+
+def test_feature_importances_are_shares(spark, sf001):
+    rows = training.model_feature_importance(spark, sf001).collect()
+    by_model = {}
+    for r in rows:
+        by_model.setdefault(r["model"], []).append(r)
+    assert set(by_model) == {"random_forest", "gbt", "boosted_trees"}
+    for m, rs in by_model.items():
+        assert [r["feature"] for r in rs] == list(FEATURE_COLS)
+        assert sum(r["importance"] for r in rs) == pytest.approx(1.0)
+        assert min(r["rank"] for r in rs) == 1
