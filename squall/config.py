@@ -34,27 +34,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+# Private work folders of local-mode sessions that have no shared folder set, by application.
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, side outputs and stream state.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session may
-    fall back to a fresh private folder, because a machine-local path is not
-    visible to executors on other hosts.
+    It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder set
+    on the context). Only a local-mode session may fall back to a fresh
+    private folder, because a machine-local path is not visible to executors
+    on other hosts.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    app = spark.sparkContext.applicationId
+    if app in _LOCAL_WORK:
+        return _LOCAL_WORK[app]
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
         return path
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
-    path = tempfile.mkdtemp(prefix="squall-work-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    _LOCAL_WORK[app] = tempfile.mkdtemp(prefix="squall-work-")
+    spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_WORK[app], "rdd-checkpoints"))
+    return _LOCAL_WORK[app]
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
