@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from squall.functions.timeparts import reading_ts
 from squall.schemas import FEATURE_WIRE_NAMES, FEATURES
 
 MALFORMED = "malformed"

@@ -41,8 +41,9 @@ def start_publisher(
     Every trigger (each ``poll_interval``, or once over everything landed
     with ``available_now``) takes the newly landed snapshot files, cleans and
     encodes them, and writes the messages to ``out_folder`` as one folder per
-    micro-batch, so a snapshot is published exactly once across restarts. An
-    empty poll writes nothing. With ``kafka={"servers": ..., "topic": ...}``
+    micro-batch; a replayed batch that was already committed is skipped, so a
+    snapshot is published exactly once across restarts. An empty poll writes
+    nothing. With ``kafka={"servers": ..., "topic": ...}``
     the messages also go to the message bus, keyed by station (at least once).
     """
     stations = stations.cache()

@@ -67,12 +67,21 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch to ``folder/batch_id=<id>``, replacing an earlier attempt.
+    """Write one micro-batch to ``folder/batch_id=<id>`` exactly once.
 
-    A batch replayed after a failure lands in the same place, so the folder
-    holds every batch exactly once.
+    A batch replayed after a failure is skipped when its earlier write was
+    committed (its ``_SUCCESS`` marker exists), and otherwise rewritten; an
+    uncommitted write leaves its files in a hidden temporary folder that file
+    readers ignore. So the folder holds every batch once, and a file stream
+    reading it downstream never sees a batch twice.
     """
-    df.write.mode("overwrite").parquet(os.path.join(folder, f"batch_id={batch_id}"))
+    target = os.path.join(folder, f"batch_id={batch_id}")
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")
+    if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        return
+    df.write.mode("overwrite").parquet(target)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:

@@ -15,7 +15,7 @@ from squall.operators.metrics import exact_auc
 from squall.sources.messages import decode_messages
 from squall.sources.snapshots import parse_snapshots
 from squall.streaming import first_seen, publish, scoring
-from squall.streaming.sources import MESSAGE_SCHEMA, stream_parquet
+from squall.streaming.sources import MESSAGE_SCHEMA, read_batches, stream_parquet, write_batch
 
 
 def _planted(spark, n=400):
@@ -129,3 +129,11 @@ def test_boosted_trees_do_not_depend_on_partitioning(spark):
                 assert ta[k]["leaf"] == pytest.approx(tb[k]["leaf"], abs=1e-12)
             else:
                 assert ta[k] == tb[k]
+
+
+def test_replayed_committed_batch_is_not_rewritten(spark):
+    folder = tempfile.mkdtemp(prefix="squall-batches-")
+    write_batch(spark.createDataFrame([(1,)], "x int"), folder, 0)
+    write_batch(spark.createDataFrame([(2,), (3,)], "x int"), folder, 0)
+    write_batch(spark.createDataFrame([(4,)], "x int"), folder, 1)
+    assert sorted(r["x"] for r in read_batches(spark, folder, "x int").collect()) == [1, 4]
