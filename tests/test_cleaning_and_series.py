@@ -147,3 +147,9 @@ def test_measure_summary_approx_within_rank_tolerance(spark, sf001):
             assert min(abs(i - target) for i in ranks) <= 0.01 * n + 1
         assert approx[m]["min"] <= approx[m]["p25"] and approx[m]["p75"] <= approx[m]["max"]
         assert approx[m]["count"] == n
+
+
+def test_rename_measures_to_descriptive_names(spark):
+    df = spark.createDataFrame([(1.0, 2.0, 3.0, 2024)], "wspd double, PRES double, other double, yr int")
+    out = cleaning.rename_measures(df)
+    assert out.columns == ["Wind_Speed", "Sea_Level_Pressure", "other", "Year"]
