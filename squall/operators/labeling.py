@@ -183,3 +183,33 @@ def anomaly_storm_days(anomalies: DataFrame, reports_with_hour: DataFrame) -> Da
         (F.col("value") > F.col("upper")).alias("above"),
         F.coalesce("storms", F.lit(0)).cast("bigint").alias("storms"),
     )
+
+
+def storm_lead_profile(clean: DataFrame, reports_with_hour: DataFrame, hours_before: int = 6) -> DataFrame:
+    """Mean conditions in each clock hour before a storm begins, over all storms and stations.
+
+    Each distinct storm event expands to its begin hour and the
+    ``hours_before`` hours before it (a small table, broadcast after a size
+    check); readings join it on their clock hour, so the range condition
+    becomes an equi-join. ``hours_before`` is 0 for the begin hour itself.
+    """
+    events = (
+        reports_with_hour.where(F.col("begin_hour").isNotNull())
+        .select("event_id", "begin_hour")
+        .dropDuplicates(["event_id"])
+    )
+    offsets = events.select(
+        "event_id", F.explode(F.sequence(F.lit(0), F.lit(hours_before))).alias("hours_before"), "begin_hour"
+    ).select(
+        "event_id", "hours_before",
+        (F.col("begin_hour") - F.make_dt_interval(F.lit(0), F.col("hours_before"))).alias("_hour"),
+    )
+    hourly = clean.withColumn("_hour", F.date_trunc("hour", "ts"))
+    joined = hourly.join(broadcast_if_small(offsets), "_hour")
+    return joined.groupBy(F.col("hours_before").cast("int").alias("hours_before")).agg(
+        F.count_distinct("event_id").alias("storms"),
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("wspd").alias("mean_wspd"),
+        F.avg("gst").alias("mean_gst"),
+        F.avg("pres").alias("mean_pres"),
+    )

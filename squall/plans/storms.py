@@ -133,3 +133,13 @@ def rule_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of gust speed as a score for the honest storm label (ties count half)."""
     ex = labelled_examples_dedup(spark, data_dir)
     return exact_auc(ex, "gst", F.col("label") == "yes")
+
+
+def station_storm_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean wind, gust and pressure in each of the six clock hours before storms begin, and at the start.
+
+    Shows whether the features move ahead of a storm, which a forecast (not
+    just a storm-hour flag) would need. A reading counts once per storm whose
+    lead window holds it.
+    """
+    return labeling.storm_lead_profile(_clean(spark, data_dir), _reports(spark, data_dir))
