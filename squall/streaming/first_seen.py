@@ -63,12 +63,25 @@ def merge_updates(spark: SparkSession, folder: str, updates: DataFrame, batch_id
     merged.write.mode("overwrite").parquet(os.path.join(folder, f"v={batch_id}"))
 
 
-def first_seen_stream(lines: DataFrame, stations: DataFrame) -> DataFrame:
-    """Streaming aggregate of serving-list lines by (station, reading time)."""
+def first_seen_stream(lines: DataFrame, stations: DataFrame, state_horizon: str | None = None) -> DataFrame:
+    """Streaming aggregate of serving-list lines by (station, reading time).
+
+    With ``state_horizon`` (e.g. ``"30 days"``) the reading time carries a
+    watermark: a reading older than the newest one seen minus the horizon is
+    treated as late and dropped, and its state is evicted, which bounds the
+    state store. Without it every reading is kept forever (exact).
+    """
     parsed, _ = parse_snapshots(lines)
     kept = kept_rows(parsed, stations).where(F.col("reading_ts").isNotNull())
+    keys = list(KEY)
+    if state_horizon:
+        # watermarks need a zoned timestamp: the same instant read as UTC, with no zone conversion
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        kept = kept.withColumn("_event", F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("reading_ts"))))
+        kept = kept.withWatermark("_event", state_horizon)
+        keys.append("_event")
     earliest = F.struct("fetched_at", "snapshot_id", "line_no")
-    agg = kept.groupBy(*KEY).agg(
+    agg = kept.groupBy(*keys).agg(
         F.min("fetched_at").alias("first_seen"),
         F.size(F.collect_set("snapshot_id")).cast("bigint").alias("polls"),
         F.min_by(F.struct(*FEATURES), earliest).alias("_f"),
@@ -84,10 +97,11 @@ def start_first_seen(
     checkpoint: str,
     available_now: bool = False,
     trigger_interval: str = "300 seconds",
+    state_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the deduplicating stream; the result is :func:`latest_table` of ``table_folder``."""
     lines = stream_parquet(spark, snapshot_source, SNAPSHOT_LINE_SCHEMA)
-    agg = first_seen_stream(lines, stations.cache())
+    agg = first_seen_stream(lines, stations.cache(), state_horizon)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_updates(spark, table_folder, batch, batch_id)

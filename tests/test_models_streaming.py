@@ -137,3 +137,16 @@ def test_replayed_committed_batch_is_not_rewritten(spark):
     write_batch(spark.createDataFrame([(2,), (3,)], "x int"), folder, 0)
     write_batch(spark.createDataFrame([(4,)], "x int"), folder, 1)
     assert sorted(r["x"] for r in read_batches(spark, folder, "x int").collect()) == [1, 4]
+
+
+def test_first_seen_with_a_wide_state_horizon_matches_exact(spark, sf0001):
+    stations = read_table(spark, sf0001, "stations")
+    src = os.path.join(sf0001, "snapshot_lines.parquet")
+    tables = []
+    for horizon in (None, "3650 days"):
+        run = tempfile.mkdtemp(prefix="squall-first-seen-")
+        table = os.path.join(run, "table")
+        _run(first_seen.start_first_seen(spark, src, stations, table, os.path.join(run, "cp"),
+                                         available_now=True, state_horizon=horizon))
+        tables.append(first_seen.latest_table(spark, table))
+    assert sorted(tables[0].collect()) == sorted(tables[1].select(tables[0].columns).collect())
