@@ -35,6 +35,7 @@ SHINGLE = 5
 BANDS, ROWS = 8, 3  # minimum hashes that two documents must share to be grouped: any 3 of one of 8 bands
 BLOCK_TOKENS = 4_000_000  # of one group in one task
 BUCKET_BITS_TOKENS = 1 << 20  # tokens of the matrix in one task, about
+PARTS = 512  # in which the counts per document are summed
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -109,7 +110,7 @@ def _matrix_rows(keys: np.ndarray, counts: np.ndarray, tokens: np.ndarray, bits:
 
 
 def _count_shared(rows: pa.Table) -> pa.Table:
-    """``key, shared``: tokens of one range that each holder shares with another."""
+    """How many tokens of one range each holder shares with another, packed by ``part`` of the keys."""
     tokens, holders, done = [], [], []
     for low, place, names, counted in zip(*(rows.column(c).to_pylist() for c in ("tokens", "places", "names", "counted")), strict=True):
         tokens.append(np.frombuffer(low, np.uint32))
@@ -125,12 +126,24 @@ def _count_shared(rows: pa.Table) -> pa.Table:
     keys, n = np.unique(held[held != SHARED], return_counts=True)
     more = np.concatenate(done, axis=1) if done else np.zeros((2, 0), np.int64)
     more = more[:, more[1] > 0]
-    return pa.table({"key": np.concatenate((keys, more[0])), "shared": np.concatenate((n, more[1]))})
+    both = np.concatenate((np.stack((keys, n)), more), axis=1)
+    part = (mix(both[0].view(np.uint64)) % np.uint64(PARTS)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    parts, starts = np.unique(part[order], return_index=True)
+    return pa.table({"part": parts, "counted": pa.array([b.tobytes() for b in np.split(both[:, order], starts[1:], axis=1)] if len(parts) else [], pa.binary())})
+
+
+def _add_counts(rows: pa.Table) -> pa.Table:
+    """``key, shared`` summed over all token ranges, for one part of the keys."""
+    both = np.concatenate([np.frombuffer(b, np.int64).reshape(2, -1) for b in rows.column("counted").to_pylist()], axis=1)
+    keys, at = np.unique(both[0], return_inverse=True)
+    return pa.table({"key": keys, "shared": np.bincount(at, both[1]).astype(np.int64)})
 
 
 def shared_tokens(parts: DataFrame) -> DataFrame:
     """``key, shared`` from rows of the matrix: how many of a key's tokens other keys hold as well; never too few."""
-    return parts.groupBy("bucket").applyInArrow(_count_shared, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
+    counted = parts.groupBy("bucket").applyInArrow(_count_shared, "part int, counted binary")
+    return counted.groupBy("part").applyInArrow(_add_counts, "key long, shared long")
 
 
 MATRIX = "bucket int, tokens binary, places binary, names binary, counted binary"
@@ -280,9 +293,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     total = placed.agg(F.sum("n")).first()[0] or 0
     overlap = shared_tokens(group_matrix(tokens, max(0, int(total // BUCKET_BITS_TOKENS).bit_length())))
-    least = placed.groupBy("unit").agg(F.min("n").alias("least"))
-    opened = overlap.withColumnRenamed("key", "unit").join(least, "unit").where("4 * shared >= 3 * least").select("unit")
-    outer = _rarest_first(saved(tokens.join(opened, "unit", "left_semi"), "open-groups"))
+    opened = tokens.join(overlap.withColumnRenamed("key", "unit"), "unit").where("4 * shared >= 3 * n")
+    outer = _rarest_first(saved(opened.select("rep", "unit", "n", "tokens"), "open-groups"))
     merged = connected_components(links.unionByName(outer)).select(F.col("node").alias("rep"), "root")
     classes = saved(reps.join(merged, "rep", "left").select("d1", "d2", F.coalesce("root", "rep").alias("component_id")), "classes")
     return sets.join(classes, ["d1", "d2"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
