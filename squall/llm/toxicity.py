@@ -108,13 +108,13 @@ def fit(texts: list[str], labels: np.ndarray, swap_penalty: float = 4.0, rounds:
         return np.where(found >= LEAST_GAIN, found, 0)
 
     # first by coarse groups of features, whose counts have a fixed size, then exactly within the best groups
-    toxic, holders = np.zeros(1 << 22), np.zeros(1 << 22)
+    toxic, holders = np.zeros(1 << 20), np.zeros(1 << 20)
     for rows, found in _holders(texts):
-        toxic += np.bincount(found >> np.uint64(42), labels[rows], 1 << 22)
-        holders += np.bincount(found >> np.uint64(42), None, 1 << 22)
+        toxic += np.bincount(found >> np.uint64(44), labels[rows], 1 << 20)
+        holders += np.bincount(found >> np.uint64(44), None, 1 << 20)
     groups = gain(toxic, holders)
     best = groups >= max(np.partition(groups, -8 * MAX_FEATURES)[-8 * MAX_FEATURES], 1e-9)
-    parts = [(rows[keep], found[keep]) for rows, found in _holders(texts) for keep in [best[found >> np.uint64(42)]]]
+    parts = [(rows[keep], found[keep]) for rows, found in _holders(texts) for keep in [best[found >> np.uint64(44)]]]
     rows, found = (np.concatenate(c) for c in zip(*parts, strict=True))
     names, at, holders = np.unique(found, return_inverse=True, return_counts=True)
     gains = gain(np.bincount(at, labels[rows], len(names)), holders)
@@ -159,8 +159,18 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, usable: Column | None = No
     known = (known if usable is None else known.where(usable)).select("doc_id", "toxic").distinct()
     order = F.xxhash64("doc_id")
     chosen = known.where("toxic = 1").orderBy(order).limit(per_class).unionByName(known.where("toxic = 0").orderBy(order).limit(per_class))
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "toxic"])
-    return fit(rows["text"].fillna("").tolist(), rows["toxic"].to_numpy())
+    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(batches).sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
+        model = fit(found.column("text").to_pylist(), found.column("toxic").to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in (model.features, model.weights.astype(float))] + [pa.array([model.base])], ["features", "weights", "base"])
+
+    if rows.isEmpty():
+        return fit([], np.zeros(0))
+    # the sample has a fixed size, so one task fits the model; the driver only passes it on
+    done = rows.repartition(1).mapInArrow(run, "features binary, weights binary, base double").first()
+    return Model(np.frombuffer(done["features"], np.uint64), np.frombuffer(done["weights"]), done["base"])
 
 
 def score_texts(df: DataFrame, model: Model, keep: list[str], text_col: str = "text") -> DataFrame:
