@@ -65,3 +65,8 @@ def days_between_floor(start: str | Column, end: str | Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down (floor)."""
     micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
     return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
+
+
+def hour_start(ts: Column) -> Column:
+    """The clock hour a reading lies in, the same in every session time zone."""
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.second(ts).cast("decimal(18,6)"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from squall.functions.masking import is_missing, masked
 from squall.functions.timeparts import reading_ts
-from squall.schemas import ARCHIVE_MEASURES, DESCRIPTIVE_NAMES, FEATURES, MEASURES, MIN_PRESENT_SHARE, TIME_PARTS
+from squall.schemas import FEATURES, MEASURES, MIN_PRESENT_SHARE, TIME_PARTS
 
 
 class FeaturePrunedError(ValueError):
@@ -160,15 +160,6 @@ def valid_readings(readings: DataFrame) -> DataFrame:
     return with_reading_ts(readings).where(F.col("ts").isNotNull())
 
 
-def rename_measures(df: DataFrame, mapping: dict | None = None) -> DataFrame:
-    """Rename sensor columns to descriptive names; names absent from ``df`` are ignored.
-
-    The default map takes both the archive codes (``WSPD``) and this
-    package's lower-case columns (``wspd``, ``yr``) to the display names.
-    """
-    if mapping is None:
-        lower = {code.lower(): name for code, name in DESCRIPTIVE_NAMES.items() if code.lower() in ARCHIVE_MEASURES}
-        parts = dict(zip(TIME_PARTS, ("Year", "Month", "Day", "Hour", "Minute")))
-        mapping = {**DESCRIPTIVE_NAMES, **lower, **parts}
-    present = {old: new for old, new in mapping.items() if old in df.columns}
-    return df.withColumnsRenamed(present)
+def rename_measures(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename sensor columns, such as ``{"wspd": "wind speed"}``; names absent from ``df`` are ignored."""
+    return df.withColumnsRenamed({old: new for old, new in mapping.items() if old in df.columns})

@@ -15,9 +15,9 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The check runs one count over ``df`` (meant for small derived tables);
-    beyond the bound the frame is returned unchanged and Spark plans a
-    shuffle join.
+    The check runs one count over ``df`` (meant for small derived tables),
+    summed from each task's own count; beyond the bound the frame is returned
+    unchanged and Spark plans a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df

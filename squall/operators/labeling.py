@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from squall.functions.timeparts import hour_start
 from squall.operators.joins import broadcast_if_small
 from squall.schemas import FEATURES, LABELS
 
@@ -74,7 +75,7 @@ def labelled_readings(clean: DataFrame, storms: DataFrame, match: str = "exact")
     readings can match); ``match="hour"`` truncates it to the clock hour.
     """
     hours = broadcast_if_small(_storm_hours(storms))
-    key = F.col("ts") if match == "exact" else F.date_trunc("hour", F.col("ts"))
+    key = F.col("ts") if match == "exact" else hour_start(F.col("ts"))
     j = clean.withColumn("_k", key).join(hours, F.col("_k") == F.col("begin_hour"), "left")
     return j.select(
         "obs_id", "station_id", "ts", *FEATURES,
@@ -137,7 +138,7 @@ def storm_match_coverage(clean: DataFrame, reports_with_hour: DataFrame) -> Data
         .withColumn("exact", F.lit(True))
     )
     within_hours = (
-        clean.select(F.date_trunc("hour", "ts").alias("_h")).join(storm_hours, "_h", "left_semi").distinct()
+        clean.select(hour_start(F.col("ts")).alias("_h")).join(storm_hours, "_h", "left_semi").distinct()
         .withColumn("within", F.lit(True))
     )
     flagged = (
@@ -204,7 +205,7 @@ def storm_lead_profile(clean: DataFrame, reports_with_hour: DataFrame, hours_bef
         "event_id", "hours_before",
         (F.col("begin_hour") - F.make_dt_interval(F.lit(0), F.col("hours_before"))).alias("_hour"),
     )
-    hourly = clean.withColumn("_hour", F.date_trunc("hour", "ts"))
+    hourly = clean.withColumn("_hour", hour_start(F.col("ts")))
     joined = hourly.join(broadcast_if_small(offsets), "_hour")
     return joined.groupBy(F.col("hours_before").cast("int").alias("hours_before")).agg(
         F.count_distinct("event_id").alias("storms"),

@@ -142,35 +142,16 @@ def station_completeness(valid: DataFrame) -> DataFrame:
     return out.withColumn("coverage", F.col("observed_days") / F.col("span_days"))
 
 
-def approx_station_days(valid: DataFrame, lg_config_k: int = 14, exact_below: int = 2000) -> DataFrame:
-    """Approximate distinct station-days per year, exact where the count is small.
-
-    One pass builds a HyperLogLog sketch of (station, day) per station and
-    year; sketches are mergeable, so a second, tiny aggregation unions them
-    per year and counts the stations exactly. ``lg_config_k=14`` gives about
-    0.8 percent standard error. Years whose estimate falls under
-    ``exact_below`` are recounted exactly over their rows only, so small
-    counts carry no sketch error while large years never pay for a distinct.
+def approx_station_days(valid: DataFrame) -> DataFrame:
+    """Distinct station-days and stations per year.
+
+    One pass sets a bit for each day of a station's year; the bits are then
+    counted and summed. Counts are exact at any size.
     """
-    keyed = valid.select(F.year("ts").alias("year"), "station_id", F.to_date("ts").alias("day"))
-    per_station = keyed.groupBy("year", "station_id").agg(
-        F.hll_sketch_agg(F.xxhash64("station_id", "day"), lg_config_k).alias("_sk")
-    )
-    est = per_station.groupBy("year").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("_sk")).alias("station_days"),
-        F.count(F.lit(1)).alias("stations"),
+    days = valid.groupBy(F.year("ts").alias("year"), "station_id").agg(
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(F.dayofyear("ts")))).alias("days")
     )
-    small_years = [r["year"] for r in est.where(F.col("station_days") < exact_below).select("year").collect()]
-    if small_years:
-        exact = (
-            keyed.where(F.col("year").isin(small_years))
-            .groupBy("year")
-            .agg(F.count_distinct("station_id", "day").alias("exact_days"))
-        )
-        est = est.join(exact, "year", "left").withColumn(
-            "station_days", F.coalesce("exact_days", "station_days")
-        )
-    return est.select(
+    return days.groupBy("year").agg(F.sum("days").alias("station_days"), F.count(F.lit(1)).alias("stations")).select(
         F.col("year").cast("int"), F.col("station_days").cast("bigint"), F.col("stations").cast("bigint")
     )
 

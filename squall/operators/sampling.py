@@ -1,12 +1,11 @@
 """Exact, seeded, partition-independent sampling: stratified split, undersampling, folds.
 
 Each row gets a pseudo-random position from a hash of the seed and its row
-key, and a class is ordered by that hash. Rows are spread over hash buckets
-whose number grows with the data; bucket sizes per class (a table of at most
-classes x buckets rows) give every bucket's offset in its class order. Taking
-the first k rows of a class then needs a row number only inside the one
-bucket that straddles k; every other bucket is wholly in or wholly out. The
-result depends only on the rows and the seed.
+key, and a class is ordered by that hash. The hash's top 16 bits put rows into
+65,536 buckets in the same order, whatever the data size. Bucket counts tell in
+which bucket a class reaches its quota, so row numbers are needed in that one
+alone; earlier buckets are wholly in and later ones out. The result is that of
+a plain ranking by hash, and depends only on the rows and the seed.
 """
 
 from __future__ import annotations
@@ -19,19 +18,10 @@ from pyspark.sql import functions as F
 
 TRAIN, TEST = "train", "test"
 
-ROWS_PER_BUCKET = 1_000_000
-MIN_BUCKETS = 64
-MAX_BUCKETS = 65_536
 
-
-def bucket_count(rows: int) -> int:
-    """Hash buckets for ``rows`` rows: about a million rows each, within fixed bounds."""
-    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET))))
-
-
-def _keyed(df: DataFrame, key_cols: Sequence[str], seed: int, salt: str, buckets: int) -> DataFrame:
+def _keyed(df: DataFrame, key_cols: Sequence[str], seed: int, salt: str) -> DataFrame:
     h = F.xxhash64(F.lit(seed), F.lit(salt), *[F.col(c) for c in key_cols])
-    return df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    return df.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 48))
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
@@ -39,40 +29,34 @@ def class_counts(df: DataFrame, label: str) -> dict:
 
 
 def take_first(
-    df: DataFrame, label: str, key_cols: Sequence[str], quota: dict, seed: int, salt: str, rows: int | None = None
+    df: DataFrame, label: str, key_cols: Sequence[str], quota: dict, seed: int, salt: str
 ) -> DataFrame:
     """Add ``_take``: true for the first ``quota[class]`` rows of each class in seeded hash order.
 
     Ties of the hash are broken by the key columns, so the order is total.
     """
-    rows = sum(class_counts(df, label).values()) if rows is None else rows
-    keyed = _keyed(df, key_cols, seed, salt, bucket_count(rows))
+    keyed = _keyed(df, key_cols, seed, salt)
     sizes = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("n")).collect()
     per_class: dict = {}
     for r in sizes:
         per_class.setdefault(r[label], []).append((r["_b"], r["n"]))
-    plan = []
+    before, at, need = F.lit(False), F.lit(False), F.lit(0)
     for cls, buckets in per_class.items():
-        want = quota.get(cls, 0)
-        offset = 0
+        left = quota.get(cls, 0)
+        own = F.col(label).eqNullSafe(F.lit(cls))
         for b, n in sorted(buckets):
-            if offset + n <= want:
-                plan.append((cls, b, "all", 0))
-            elif offset < want:
-                plan.append((cls, b, "boundary", want - offset))
-            offset += n
-    spark = df.sparkSession
-    status = spark.createDataFrame(plan, f"{label} string, _b long, _status string, _need long")
-    joined = keyed.join(F.broadcast(status), [label, "_b"], "left")
-    outside = joined.where(F.coalesce(F.col("_status"), F.lit("none")) != "boundary").withColumn(
-        "_take", F.col("_status") == "all"
-    )
+            if n > left:  # the quota ends inside this bucket
+                before = before | (own & (F.col("_b") < b))
+                at = at | (own & (F.col("_b") == b))
+                need = F.when(own, F.lit(left)).otherwise(need)
+                break
+            left -= n
+        else:
+            before = before | own
     inside = Window.partitionBy(label, "_b").orderBy("_h", *key_cols)
-    boundary = joined.where(F.col("_status") == "boundary").withColumn(
-        "_take", F.row_number().over(inside) <= F.col("_need")
-    )
-    out = outside.unionByName(boundary).withColumn("_take", F.coalesce("_take", F.lit(False)))
-    return out.drop("_h", "_b", "_status", "_need")
+    whole = keyed.where(~at).withColumn("_take", before)
+    edge = keyed.where(at).withColumn("_take", F.row_number().over(inside) <= need)
+    return whole.unionByName(edge).drop("_h", "_b")
 
 
 def split_sizes(counts: dict[str, int], test_share: float = 0.2) -> dict[str, int]:
@@ -100,7 +84,7 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split`` ('train' or 'test') with exact per-class sizes; every row lands in one split."""
     counts = class_counts(df, label)
-    taken = take_first(df, label, key_cols, split_sizes(counts, test_share), seed, "split", sum(counts.values()))
+    taken = take_first(df, label, key_cols, split_sizes(counts, test_share), seed, "split")
     return taken.withColumn("split", F.when(F.col("_take"), F.lit(TRAIN)).otherwise(F.lit(TEST))).drop("_take")
 
 
@@ -114,7 +98,7 @@ def undersample(df: DataFrame, label: str, key_cols: Sequence[str], seed: int =
     counts = class_counts(df, label)
     if per_class is None:
         per_class = min(counts.values()) if len(counts) > 1 else 0
-    taken = take_first(df, label, key_cols, {c: per_class for c in counts}, seed, "undersample", sum(counts.values()))
+    taken = take_first(df, label, key_cols, {c: per_class for c in counts}, seed, "undersample")
     return taken.where("_take").drop("_take")
 
 
@@ -124,8 +108,7 @@ def stratified_folds(df: DataFrame, label: str, key_cols: Sequence[str], folds:
     A row's fold is its rank in its class modulo ``folds``; the rank is its
     bucket's offset plus its row number inside the bucket.
     """
-    counts = class_counts(df, label)
-    keyed = _keyed(df, key_cols, seed, "folds", bucket_count(sum(counts.values())))
+    keyed = _keyed(df, key_cols, seed, "folds")
     sizes = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0))).select(label, "_b", "_off")

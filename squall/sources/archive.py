@@ -12,10 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from squall.config import run_dir
 from squall.functions.text import INTEGER_PATTERN, NUMBER_PATTERN, split_fields, trim_line
 from squall.functions.timeparts import reading_ts
 from squall.operators.joins import broadcast_if_small
-from squall.schemas import ARCHIVE_MEASURES, ARCHIVE_REALTIME_FIELDS, ARCHIVE_STANDARD_FIELDS
+from squall.schemas import (
+    ARCHIVE_MEASURES,
+    ARCHIVE_REALTIME_FIELDS,
+    ARCHIVE_REALTIME_HEADER,
+    ARCHIVE_STANDARD_FIELDS,
+    ARCHIVE_STANDARD_HEADER,
+)
 
 STANDARD = "standard"
 REALTIME = "realtime"
@@ -58,10 +65,16 @@ def _layout_of(fields: F.Column) -> F.Column:
     )
 
 
+def _names_match(fields: F.Column) -> F.Column:
+    """Whether a names line holds exactly a layout's names, in order; values would land in wrong columns otherwise."""
+    names = F.upper(F.array_join(fields, " "))
+    return names.isin([" ".join(h).upper() for h in (ARCHIVE_STANDARD_HEADER, ARCHIVE_REALTIME_HEADER)])
+
+
 def names_lines(classified: DataFrame) -> DataFrame:
-    """The '#YY' names lines with their layout and the line where the next one starts."""
+    """The '#YY' names lines with their layout, whether every name is right, and the line where the next one starts."""
     heads = classified.where(F.col("kind") == "header").where(F.col("text").rlike(r"^#YY(\s|$)"))
-    heads = heads.select("file_name", F.col("line_no").alias("start"), _layout_of(F.col("fields")).alias("layout"))
+    heads = heads.select("file_name", F.col("line_no").alias("start"), _layout_of(F.col("fields")).alias("layout"), _names_match(F.col("fields")).alias("named"))
     nxt = Window.partitionBy("file_name").orderBy("start")
     return heads.withColumn("next_start", F.lead("start").over(nxt))
 
@@ -129,6 +142,21 @@ def _parse(data: DataFrame) -> DataFrame:
     )
 
 
+def _stored_heads(classified: DataFrame) -> DataFrame:
+    """The names lines, found once and written, so that later steps of a parse do not read the text again for them."""
+    path = run_dir(classified.sparkSession, "archive-names-lines")
+    names_lines(classified).write.parquet(path)
+    return classified.sparkSession.read.parquet(path)
+
+
+def _require_known_layouts(heads: DataFrame) -> None:
+    bad = heads.where(~F.col("named")).select("file_name").distinct()
+    total = bad.count()
+    if total:
+        names = ", ".join(r["file_name"] for r in bad.orderBy("file_name").limit(20).collect())
+        raise ArchiveLayoutError(f"names line matches neither archive layout in {total} files, such as: {names}")
+
+
 def parse_archive(lines: DataFrame, strict: bool = True) -> tuple[DataFrame, DataFrame]:
     """Parse archive lines into (accepted readings, rejected lines with a reason).
 
@@ -140,12 +168,9 @@ def parse_archive(lines: DataFrame, strict: bool = True) -> tuple[DataFrame, Dat
     neither layout raises :class:`ArchiveLayoutError`.
     """
     classified = classify_lines(lines)
-    heads = names_lines(classified)
+    heads = _stored_heads(classified)
     if strict:
-        bad = heads.where(F.col("layout") == UNKNOWN).select("file_name").distinct().limit(20).collect()
-        if bad:
-            names = ", ".join(sorted(r["file_name"] for r in bad))
-            raise ArchiveLayoutError(f"names line matches neither archive layout in: {names}")
+        _require_known_layouts(heads)
     parsed = _parse(_data_with_layout(classified, heads))
     accepted = parsed.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)
     rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
@@ -159,12 +184,9 @@ def parsed_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
     parse, e.g. as two partitions of one table.
     """
     classified = classify_lines(lines)
-    heads = names_lines(classified)
+    heads = _stored_heads(classified)
     if strict:
-        bad = heads.where(F.col("layout") == UNKNOWN).select("file_name").distinct().limit(20).collect()
-        if bad:
-            names = ", ".join(sorted(r["file_name"] for r in bad))
-            raise ArchiveLayoutError(f"names line matches neither archive layout in: {names}")
+        _require_known_layouts(heads)
     return _parse(_data_with_layout(classified, heads)).select(*ACCEPTED_COLUMNS, "line", "reason")
 
 
@@ -177,7 +199,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
     count; the layouts come from the small header table.
     """
     classified = classify_lines(lines)
-    heads = names_lines(classified)
+    heads = _stored_heads(classified)
     parsed = _parse(_data_with_layout(classified, heads, only_data=False))
     accepted = (F.col("kind") == "data") & F.col("reason").isNull()
     per_file = parsed.groupBy("file_name").agg(

@@ -47,6 +47,9 @@ def _iso_ts(text: Column) -> Column:
     return F.when(text.rlike(_TS_PATTERN), ts)
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
 def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """Decode message values into features, station, reading time and a verdict.
 
@@ -60,10 +63,18 @@ def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFr
         *keep,
         F.is_valid_utf8(text).alias("_utf8"),
         F.from_json(text, _TYPED).alias("_t"),
-        F.from_json(text, _SHAPE, {"columnNameOfCorruptRecord": "_corrupt"}).alias("_s"),
-        text.rlike(r'"STN"\s*:\s*"').alias("_stn_is_text"),
+        F.from_json(text, _SHAPE, {**_STRICT, "columnNameOfCorruptRecord": "_corrupt"}).alias("_s"),
+        # one object and nothing else: a second one, or text after it, changes the count or the end
+        F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<STN:string>>", _STRICT).alias("_list"),
+        F.rtrim(F.regexp_replace(text, r"\s+$", "")).endswith("}").alias("_closed"),
+        # the field itself tells its kind: a number or a truth value also reads as one, a text does not
+        F.from_json(text, "STN double").alias("_number"),
+        F.from_json(text, "STN boolean").alias("_truth"),
     )
-    is_object = F.col("_utf8") & F.col("_s").isNotNull() & F.col("_s._corrupt").isNull()
+    alone = F.coalesce((F.size("_list") == 1) & F.get("_list", F.lit(0)).isNotNull() & F.col("_closed"), F.lit(False))
+    is_object = F.col("_utf8") & F.col("_s").isNotNull() & F.col("_s._corrupt").isNull() & alone
+    stn = F.col("_t.STN")
+    stn_is_text = stn.isNotNull() & F.col("_number.STN").isNull() & F.col("_truth.STN").isNull() & ~stn.rlike(r"^[{\[]")
     values = {}
     all_ok = F.lit(True)
     for f in FEATURES:
@@ -72,7 +83,7 @@ def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFr
         values[f] = F.when(is_object & usable, v)
         all_ok = all_ok & usable
     reason = F.when(~is_object, F.lit(MALFORMED)).when(~all_ok, F.lit(MISSING_FEATURE))
-    station = F.when(is_object & F.col("_stn_is_text"), F.col("_t.STN"))
+    station = F.when(is_object & stn_is_text, stn)
     # a station column the caller keeps (e.g. carried beside the value) wins
     station_cols = [] if "station_id" in keep else [station.alias("station_id")]
     return decoded.select(

@@ -151,5 +151,5 @@ def test_measure_summary_approx_within_rank_tolerance(spark, sf001):
 
 def test_rename_measures_to_descriptive_names(spark):
     df = spark.createDataFrame([(1.0, 2.0, 3.0, 2024)], "wspd double, PRES double, other double, yr int")
-    out = cleaning.rename_measures(df)
-    assert out.columns == ["Wind_Speed", "Sea_Level_Pressure", "other", "Year"]
+    out = cleaning.rename_measures(df, {"wspd": "wind speed", "yr": "year", "absent": "x"})
+    assert out.columns == ["wind speed", "PRES", "other", "year"]

@@ -120,8 +120,7 @@ def test_approx_daily_quantiles_within_rank_tolerance(spark, sf001):
             assert ranks and min(abs(i - (len(vs) - 1) * q) for i in ranks) <= max(1, 0.01 * len(vs))
 
 
-def test_station_day_sketch_alone_is_within_five_percent(spark, sf001):
+def test_station_days_are_exact_in_every_year(spark, sf001):
     exact = dict(oracle.duck(sf001).sql(EXACT_STATION_DAYS).fetchall())
     valid = valid_readings(spark.read.parquet(f"{sf001}/readings.parquet"))
-    for r in approx_station_days(valid, exact_below=0).collect():
-        assert abs(r["station_days"] - exact[r["year"]]) <= 0.05 * exact[r["year"]]
+    assert {r["year"]: r["station_days"] for r in approx_station_days(valid).collect()} == exact
