@@ -189,28 +189,32 @@ def anomaly_storm_days(anomalies: DataFrame, reports_with_hour: DataFrame) -> Da
 def storm_lead_profile(clean: DataFrame, reports_with_hour: DataFrame, hours_before: int = 6) -> DataFrame:
     """Mean conditions in each clock hour before a storm begins, over all storms and stations.
 
-    Each distinct storm event expands to its begin hour and the
-    ``hours_before`` hours before it (a small table, broadcast after a size
-    check); readings join it on their clock hour, so the range condition
-    becomes an equi-join. ``hours_before`` is 0 for the begin hour itself.
+    Readings are first summed per clock hour and storms counted per begin
+    hour, so the join meets one row per hour on either side however many
+    readings or storms an hour holds. A reading still weighs once per storm
+    whose window holds it. ``hours_before`` is 0 for the begin hour itself.
     """
-    events = (
+    begins = (
         reports_with_hour.where(F.col("begin_hour").isNotNull())
-        .select("event_id", "begin_hour")
         .dropDuplicates(["event_id"])
-    )
-    offsets = events.select(
-        "event_id", F.explode(F.sequence(F.lit(0), F.lit(hours_before))).alias("hours_before"), "begin_hour"
-    ).select(
-        "event_id", "hours_before",
-        (F.col("begin_hour") - F.make_dt_interval(F.lit(0), F.col("hours_before"))).alias("_hour"),
-    )
-    hourly = clean.withColumn("_hour", hour_start(F.col("ts")))
-    joined = hourly.join(broadcast_if_small(offsets), "_hour")
-    return joined.groupBy(F.col("hours_before").cast("int").alias("hours_before")).agg(
-        F.count_distinct("event_id").alias("storms"),
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("wspd").alias("mean_wspd"),
-        F.avg("gst").alias("mean_gst"),
-        F.avg("pres").alias("mean_pres"),
+        .groupBy("begin_hour").agg(F.count(F.lit(1)).alias("_storms"), F.count("event_id").alias("_events"))
+    )
+    windows = begins.select(
+        "_storms", "_events", "begin_hour", F.explode(F.sequence(F.lit(0), F.lit(hours_before))).alias("hours_before")
+    ).withColumn("_hour", F.col("begin_hour") - F.make_dt_interval(F.lit(0), F.col("hours_before")))
+    measures = ("wspd", "gst", "pres")
+    hourly = clean.groupBy(hour_start(F.col("ts")).alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[agg(m).alias(f"_{name}_{m}") for m in measures for name, agg in (("sum", F.sum), ("n", F.count))],
+    )
+
+    def weighted(name: str) -> F.Column:
+        return F.sum(F.col(name) * F.col("_storms"))
+
+    return hourly.join(broadcast_if_small(windows), "_hour").groupBy(
+        F.col("hours_before").cast("int").alias("hours_before")
+    ).agg(
+        F.sum("_events").alias("storms"),
+        weighted("_rows").alias("readings"),
+        *[F.try_divide(weighted(f"_sum_{m}"), weighted(f"_n_{m}")).alias(f"mean_{m}") for m in measures],
     )

@@ -1,7 +1,7 @@
 """Training jobs: split, balance, fit the three storm models, evaluate, tune and persist.
 
-The prepared inputs (labelled examples with row keys and the split
-assignment) are written as tables in a run folder under the work folder and
+The prepared inputs (labelled examples with row keys, the split assignment and
+the balanced training rows) are written as tables in a run folder under the work folder and
 read back, which cuts lineage and lets every model read the same rows.
 """
 
@@ -62,8 +62,9 @@ def prepare(spark: SparkSession, data_dir: str, readings: DataFrame | None = Non
     split.write.parquet(os.path.join(folder, "split"))
     split = spark.read.parquet(os.path.join(folder, "split"))
     train = sampling.undersample(split.where(F.col("split") == sampling.TRAIN), "label", EXAMPLE_KEY, seed)
+    train.write.parquet(os.path.join(folder, "train"))
+    train = spark.read.parquet(os.path.join(folder, "train"))
     test = split.where(F.col("split") == sampling.TEST)
-    train = train.cache()
     return Prepared(folder, examples, split, train, test)
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from squall.config import read_table
 from squall.operators import models, snapshots
 from squall.operators.boosting import BoostedTreesModel, BoostParams, train_boosted_trees
 from squall.operators.metrics import exact_auc
+from squall.schemas import FEATURES
 from squall.sources.messages import decode_messages
 from squall.sources.snapshots import parse_snapshots
 from squall.streaming import first_seen, publish, scoring
@@ -66,6 +69,36 @@ def test_boosted_trees_send_zero_to_the_missing_side(spark):
     assert model.transform(zero).first()["probability"] == model.transform(null).first()["probability"]
 
 
+def _grown(rng, depth, node=0):
+    """A made-up full tree of the given depth over wind speed and pressure."""
+    if depth == 0:
+        return {str(node): {"leaf": float(rng.normal())}}
+    feature = int(rng.choice([1, 3]))
+    split = {"feature": feature, "threshold": float(rng.uniform(0, 30) if feature == 1 else rng.uniform(980, 1030)),
+             "missing_left": bool(rng.integers(2))}
+    return {str(node): split, **_grown(rng, depth - 1, 2 * node + 1), **_grown(rng, depth - 1, 2 * node + 2)}
+
+
+def _leaf_by_hand(tree, row, node=0):
+    spec = tree[str(node)]
+    if "leaf" in spec:
+        return spec["leaf"]
+    v = row[FEATURES[spec["feature"]]]
+    left = spec["missing_left"] if v is None or v == 0.0 else v < spec["threshold"]
+    return _leaf_by_hand(tree, row, 2 * node + (1 if left else 2))
+
+
+def test_a_hundred_full_depth_trees_score_like_a_walk_by_hand(spark):
+    rng = np.random.default_rng(5)
+    trees = [_grown(rng, 6) for _ in range(100)]
+    model = BoostedTreesModel(list(FEATURES), [], trees, {"missing": 0.0, "base_score": 0.5})
+    rows = [(None, float(w) if w else None, None, float(p), None) for w, p in zip(range(0, 30, 2), range(980, 1025, 3))]
+    df = spark.createDataFrame(rows + [(0.0,) * 5], ", ".join(f"{f} double" for f in FEATURES))
+    for row in model.transform(df).collect():
+        margin = sum(_leaf_by_hand(t, row) for t in trees)
+        assert row["probability"] == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
 def _run(q):
     for one in q if isinstance(q, list) else [q]:
         one.awaitTermination()
