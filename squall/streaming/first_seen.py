@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from squall.operators.snapshots import kept_rows
 from squall.schemas import FEATURES
 from squall.sources.snapshots import parse_snapshots
-from squall.streaming.sources import SNAPSHOT_LINE_SCHEMA, stream_parquet
+from squall.streaming.sources import stream_snapshots
 
 KEY = ("station_id", "reading_ts")
 TABLE_SCHEMA = (
@@ -91,7 +91,7 @@ def first_seen_stream(lines: DataFrame, stations: DataFrame, state_horizon: str
 
 def start_first_seen(
     spark: SparkSession,
-    snapshot_source: str,
+    snapshot_source: str | DataFrame,
     stations: DataFrame,
     table_folder: str,
     checkpoint: str,
@@ -100,7 +100,7 @@ def start_first_seen(
     state_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the deduplicating stream; the result is :func:`latest_table` of ``table_folder``."""
-    lines = stream_parquet(spark, snapshot_source, SNAPSHOT_LINE_SCHEMA)
+    lines = stream_snapshots(spark, snapshot_source)
     agg = first_seen_stream(lines, stations.cache(), state_horizon)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from squall.operators.snapshots import clean_snapshots, kept_rows
 from squall.sources.messages import encode_features
 from squall.sources.snapshots import parse_snapshots
-from squall.streaming.sources import SNAPSHOT_LINE_SCHEMA, read_batches, stream_parquet, write_batch
+from squall.streaming.sources import read_batches, stream_snapshots, write_batch
 
 POLL_INTERVAL = "300 seconds"
 PUBLISHED_SCHEMA = "snapshot_id string, line_no int, station_id string, reading_ts timestamp_ntz, value string"
@@ -28,7 +28,7 @@ def publish_frame(lines: DataFrame, stations: DataFrame) -> DataFrame:
 
 def start_publisher(
     spark: SparkSession,
-    snapshot_source: str,
+    snapshot_source: str | DataFrame,
     stations: DataFrame,
     out_folder: str,
     checkpoint: str,
@@ -47,7 +47,7 @@ def start_publisher(
     the messages also go to the message bus, keyed by station (at least once).
     """
     stations = stations.cache()
-    stream = stream_parquet(spark, snapshot_source, SNAPSHOT_LINE_SCHEMA)
+    stream = stream_snapshots(spark, snapshot_source)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         messages = publish_frame(batch, stations)

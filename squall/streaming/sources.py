@@ -48,6 +48,11 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_fil
     return reader.parquet(path)
 
 
+def stream_snapshots(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """Snapshot lines as a stream: landed Parquet at a path, or a stream of lines read from text files."""
+    return source if isinstance(source, DataFrame) else stream_parquet(spark, source, SNAPSHOT_LINE_SCHEMA)
+
+
 def stream_kafka(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
     """The message bus source: same columns as :data:`MESSAGE_SCHEMA` (needs the Kafka connector)."""
     return (
