@@ -136,7 +136,8 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
     at = F.struct(F.col("doc").isNull().alias("last"), F.col("doc"), (F.col("start") + F.col("i")).alias("line"))
     spans = saved(matched.select("row_key", "doc", "start", F.posexplode("spans").alias("i", "span")).select("row_key", "span", at.alias("at")), "matched-spans")
     first = spans.groupBy("span").agg(F.min("at").alias("first"), F.max("at").alias("latest")).where("first <> latest").select("span", "first")
-    later = spans.join(first, "span").where(F.col("at") > F.col("first"))
+    # read back from a table, the join has plain shuffles on both sides, and Spark can split a span with very many places
+    later = spans.join(saved(first, "first-places"), "span").where(F.col("at") > F.col("first"))
     later = later.groupBy("row_key").agg(F.collect_set("at.line").alias("cut"))
     kinds = [own.schema[f"c{i}"] for i in range(len(names))]
     schema = T.StructType([*kinds, T.StructField("removed_words", T.LongType())])
