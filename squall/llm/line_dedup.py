@@ -1,24 +1,24 @@
 """Removal of passages that an earlier place of the corpus already holds.
 
-Texts are cut into lines, and long lines at sentence ends. A fingerprint
-covers a few consecutive lines; winnowing keeps the smallest one of every
-span of at least ``min_words`` words, so two places that share such a span
-always share a fingerprint. Places that share one are joined, and a match
-grows line by line to both sides for as long as spans of ``min_words`` words
-are equal. Every place of a matched run but the first, by document id and
-position, is deleted.
-
-Lines compare by their words, A-Z as lower case. A line's first occurrence in
-the corpus always stays, and so does any text with no run of ``min_words``
+A span is ``min_words`` words in a row, from any word on. Every span that also
+stands earlier, by document id and position, is deleted, so a repeated passage
+goes from its first word to its last, wherever lines and sentences end.
+
+Spans are not compared one by one. Winnowing gives each the smallest
+fingerprint inside it, and neighbours that share one form a place. Places with
+equal words are settled as a whole; only where a fingerprint stands among
+different words, at the edges of a repeated passage, are single spans compared.
+
+Words compare with A-Z as lower case. Each word of a deleted span stays at its
+first place in the corpus, and so does any text with no run of ``min_words``
 words that stands earlier. Null and empty texts come back as they are. Rows
 with equal id and text count as one document and get the same result; null ids
-come last in the order.
+come last in the order, and different texts of one id follow a fixed order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,99 +28,103 @@ from pyspark.sql import types as T
 
 from squall.config import read_table
 from squall.llm.storage import saved
-from squall.llm.words import NOT_SPACE, byte_class, chunks, content_hashes, span_hashes, split
+from squall.llm.words import NOT_SPACE, chunks, content_hashes, span_hashes, split
 
 MIN_WORDS = 50
-_STOPS = byte_class((33, 33), (46, 46), (63, 63))  # ! . ?
-
-
-@dataclass
-class Lines:
-    """Lines of a chunk: byte where each starts, its content hash and row, and the words before it (one more entry)."""
-
-    bytes: np.ndarray
-    hashes: np.ndarray
-    rows: np.ndarray
-    words: np.ndarray
-
-    def reach(self, n_words: int) -> np.ndarray:
-        """End line of the shortest run from each line with ``n_words`` words; -1 where the text ends before."""
-        ends = np.searchsorted(self.words, self.words[:-1] + n_words)
-        inside = ends <= len(self.rows)
-        inside[inside] = self.rows[ends[inside] - 1] == self.rows[inside]
-        return np.where(inside, ends, -1)
-
-
-def find_lines(data: np.ndarray, offsets: np.ndarray) -> Lines:
-    """Lines and sentences that hold words; white space belongs to the line before it."""
-    words = split(data, offsets, NOT_SPACE)
-    n = len(words.starts)
-    breaks = np.concatenate(([0], np.cumsum(data == 10)))
-    new = np.ones(n, bool)
-    if n:
-        new[1:] = (breaks[words.starts[1:]] > breaks[words.ends[:-1]]) | _STOPS[data[words.ends[:-1] - 1]]
-        new[words.first[:-1][np.diff(words.first) > 0]] = True
-    first = np.flatnonzero(new)
-    ends = np.append(first[1:], n) if n else first
-    hashes = content_hashes(span_hashes(data, words.starts, words.ends), first, ends)
-    rows = np.searchsorted(words.first, first, "right") - 1
-    return Lines(words.starts[first], hashes, rows, np.append(first, n))
-
-
-def winnow(lines: Lines, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Spans of ``min_words`` words: start line, content hash, and the fingerprint chosen for each.
-
-    Fingerprints are hashes of runs of half as many words; a span's is the
-    smallest that lies wholly inside it.
+
+
+def winnow(words: np.ndarray, first: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of hashed ``words``, whose texts begin at ``first``: start word, end word and fingerprint.
+
+    Fingerprints are hashes of half as many words as a span has; a span's is the
+    leftmost smallest one inside it. Neighbouring spans with the same one form a
+    place, so no span stands twice in a place.
     """
-    span_ends, gram_ends = lines.reach(min_words), lines.reach(-(-min_words // 2))
-    starts = np.flatnonzero(span_ends > 0)
-    if not len(starts):
-        return starts, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    grams = np.full(len(span_ends) + 1, np.iinfo(np.uint64).max, np.uint64)
-    some = np.flatnonzero(gram_ends > 0)
-    grams[some] = content_hashes(lines.hashes, some, gram_ends[some])
-    # last line from which a gram still ends inside the span; ends never fall within a text
-    order = np.maximum.accumulate(np.where(gram_ends > 0, gram_ends, 0))
-    last = np.maximum(np.minimum(np.searchsorted(order, span_ends[starts], "right"), span_ends[starts]), starts + 1)
-    chosen = np.minimum.reduceat(grams, np.stack((starts, last), axis=1).ravel())[::2]
-    return starts, content_hashes(lines.hashes, starts, span_ends[starts]), chosen
+    size = -(-min_words // 2)
+    if len(words) < min_words:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64)
+    chosen = np.arange(len(words) - size + 1)
+    grams = content_hashes(words, chosen, chosen + size)
+    width = 1
+    while width <= min_words - size:
+        step = min(width, min_words - size + 1 - width)
+        left, right = chosen[:-step], chosen[step:]
+        chosen = np.where(grams[right] < grams[left], right, left)
+        width += step
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    starts = np.flatnonzero(text[: len(chosen)] == text[min_words - 1 :])
+    chosen = chosen[starts]
+    new = np.append(True, chosen[1:] != chosen[:-1])[: len(chosen)]
+    last = np.append(new[1:], True)[: len(chosen)]
+    return starts[new], starts[last] + min_words, grams[chosen[new]]
+
+
+def _places(df: DataFrame, min_words: int) -> DataFrame:
+    """One row per place: its fingerprint, ``run`` (hash of its words), ``row_key, doc, start`` and ``length`` in words."""
+    schema = T.StructType([T.StructField("gram", T.LongType()), T.StructField("run", T.LongType()), df.schema["row_key"], df.schema["doc"],
+                           T.StructField("start", T.IntegerType()), T.StructField("length", T.IntegerType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, _, data, offsets in chunks(batch.column(2)):
+                found = split(data, offsets, NOT_SPACE)
+                words = span_hashes(data, found.starts, found.ends)
+                starts, ends, grams = winnow(words, found.first, min_words)
+                of = np.searchsorted(found.first, starts, "right") - 1
+                rows = pa.array(of + row)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(grams.view(np.int64)), pa.array(content_hashes(words, starts, ends).view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows),
+                    pa.array((starts - found.first[of]).astype(np.int32)), pa.array((ends - starts).astype(np.int32)),
+                ], schema.names)
+
+    return df.select("row_key", "doc", "text").mapInArrow(run, schema)
 
 
 def _spans(df: DataFrame, min_words: int) -> DataFrame:
-    """One row per chosen fingerprint and place: ``gram, row_key, doc, start`` and the hashes of the spans from there on."""
-    schema = T.StructType([T.StructField("gram", T.LongType()), T.StructField("row_key", T.LongType()), T.StructField("doc", df.schema["doc"].dataType),
-                           T.StructField("start", T.IntegerType()), T.StructField("spans", T.ArrayType(T.LongType()))])
+    """The single spans of the ``places`` (``start, length``) of each text: ``span`` (hash of its words), ``row_key, doc, start``."""
+    schema = T.StructType([T.StructField("span", T.LongType()), df.schema["row_key"], df.schema["doc"], T.StructField("start", T.IntegerType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, _, data, offsets in chunks(batch.column(2)):
-                lines = find_lines(data, offsets)
-                starts, spans, grams = winnow(lines, min_words)
-                if not len(starts):
-                    continue
-                of = lines.rows[starts]
-                cut = np.flatnonzero(np.concatenate(([True], (grams[1:] != grams[:-1]) | (of[1:] != of[:-1]))))
-                rows = pa.array(of[cut] + row)
-                within = starts - np.searchsorted(lines.rows, of)
-                held = pa.ListArray.from_arrays(pa.array(np.append(cut, len(starts)).astype(np.int32)), pa.array(spans.view(np.int64)))
+            places = batch.column(3)
+            held = places.flatten()
+            ends = np.cumsum(places.value_lengths().to_numpy())
+            begin, counts = held.field("start").to_numpy(), held.field("length").to_numpy() - min_words + 1
+            for row, stop, data, offsets in chunks(batch.column(2)):
+                found = split(data, offsets, NOT_SPACE)
+                words = span_hashes(data, found.starts, found.ends)
+                mine = np.arange(ends[row - 1] if row else 0, ends[stop - 1])
+                n = counts[mine]
+                of = np.repeat(np.searchsorted(ends, mine, "right"), n)
+                within = np.repeat(begin[mine] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                starts = found.first[of - row] + within
+                rows = pa.array(of)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[cut].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(within[cut].astype(np.int32)), held], schema.names)
+                    [pa.array(content_hashes(words, starts, starts + min_words).view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(within.astype(np.int32))], schema.names)
 
-    return df.select("row_key", "doc", "text").mapInArrow(run, schema)
+    return df.select("row_key", "doc", "text", "places").mapInArrow(run, schema)
 
 
-def _without(raw: np.ndarray, starts: list[int], min_words: int) -> tuple[bytes, int]:
-    """A text without the spans that begin at the given lines, and how many words went."""
-    lines = find_lines(raw, np.array([0, len(raw)]))
-    drop = np.zeros(len(lines.rows) + 1, int)
+def _without(raw: np.ndarray, cuts: pa.StructArray) -> tuple[bytes, int]:
+    """A text without the words of the given cuts and the white space after them, and how many words went."""
+    words = split(raw, np.array([0, len(raw)]), NOT_SPACE)
+    starts, lengths = cuts.field("start").to_numpy(), cuts.field("length").to_numpy()
+    drop = np.zeros(len(words.starts) + 1, int)
     np.add.at(drop, starts, 1)
-    np.add.at(drop, lines.reach(min_words)[starts], -1)
+    np.add.at(drop, starts + lengths, -1)
     gone = np.cumsum(drop)[:-1] > 0
-    edges = np.append(lines.bytes, len(raw))
+    edges = np.append(words.starts, len(raw))
     edges[0] = 0
-    keep = np.repeat(~gone, np.diff(edges))
-    return raw[keep].tobytes(), int(np.diff(lines.words)[gone].sum())
+    return raw[np.repeat(~gone, np.diff(edges))].tobytes(), int(gone.sum())
+
+
+def _later(places: DataFrame, first: DataFrame, key: str) -> DataFrame:
+    """``row_key, start, length`` of all places but the first of each key.
+
+    ``first`` is read back from a table: the join then has plain shuffles on both
+    sides, and Spark can split a key with very many places.
+    """
+    return places.join(first, key).where(F.col("at") > F.col("first")).select("at.row_key", "at.start", "length")
 
 
 def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -129,16 +133,17 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
     own = df.toDF(*[f"c{i}" for i in range(len(names))])  # helper columns then clash with none of the caller's
     doc, text = (own[f"c{names.index(c)}"] for c in (id_col, text_col))
     own = own.withColumn("row_key", F.xxhash64(doc, text))
-    places = saved(_spans(own.select("row_key", doc.alias("doc"), text.alias("text")), min_words), "fingerprint-places")
-    repeated = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    # a place may hold one fingerprint for several spans, so single places can repeat inside themselves
-    matched = places.join(repeated, "gram", "left_semi").unionByName(places.where("size(spans) > size(array_distinct(spans))").join(repeated, "gram", "left_anti"))
-    at = F.struct(F.col("doc").isNull().alias("last"), F.col("doc"), (F.col("start") + F.col("i")).alias("line"))
-    spans = saved(matched.select("row_key", "doc", "start", F.posexplode("spans").alias("i", "span")).select("row_key", "span", at.alias("at")), "matched-spans")
-    first = spans.groupBy("span").agg(F.min("at").alias("first"), F.max("at").alias("latest")).where("first <> latest").select("span", "first")
-    # read back from a table, the join has plain shuffles on both sides, and Spark can split a span with very many places
-    later = spans.join(saved(first, "first-places"), "span").where(F.col("at") > F.col("first"))
-    later = later.groupBy("row_key").agg(F.collect_set("at.line").alias("cut"))
+    texts = own.select("row_key", doc.alias("doc"), text.alias("text"))
+    at = F.struct(F.col("doc").isNull().alias("last"), "doc", "row_key", "start").alias("at")
+    places = saved(_places(texts, min_words), "fingerprint-places")
+    repeated = places.groupBy("gram").agg(F.count("*").alias("n"), (F.min("run") != F.max("run")).alias("mixed")).where("n > 1")
+    matched = saved(places.join(saved(repeated.select("gram", "mixed"), "repeated-fingerprints"), "gram").select("run", "mixed", "length", at), "matched-places")
+    first = saved(matched.groupBy("run", "mixed", "length").agg(F.min("at").alias("first")), "first-places")
+    edges = first.where("mixed").groupBy("first.row_key").agg(F.collect_list(F.struct("first.start", "length")).alias("places"))
+    spans = saved(_spans(texts.join(edges, "row_key"), min_words).select("span", F.lit(min_words).alias("length"), at), "edge-spans")
+    first_spans = saved(spans.groupBy("span").agg(F.min("at").alias("first"), F.max("at").alias("latest")).where("first <> latest").select("span", "first"), "first-spans")
+    later = _later(matched, first.select("run", "first"), "run").unionByName(_later(spans, first_spans, "span"))
+    later = later.groupBy("row_key").agg(F.collect_set(F.struct("start", "length")).alias("cut"))
     kinds = [own.schema[f"c{i}"] for i in range(len(names))]
     schema = T.StructType([*kinds, T.StructField("removed_words", T.LongType())])
     where = names.index(text_col)
@@ -149,9 +154,9 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
             removed = np.zeros(len(batch), np.int64)
             if cuts.null_count < len(batch):
                 texts = columns[where].to_pylist()
-                for i, starts in enumerate(cuts.to_pylist()):
-                    if starts:
-                        rest, removed[i] = _without(np.frombuffer(texts[i].encode(), np.uint8), starts, min_words)
+                for i, cut in enumerate(cuts):
+                    if cut.is_valid:
+                        rest, removed[i] = _without(np.frombuffer(texts[i].encode(), np.uint8), cut.values)
                         texts[i] = rest.decode()
                 columns[where] = pa.array(texts, columns[where].type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], schema.names)

@@ -80,6 +80,13 @@ def test_later_passages_go_and_clean_texts_stay(spark):
     assert got == {(1, rows[0][1], 0), (2, "another start.\nand its end.", 60), (3, clean, 0), (4, None, 0), (5, "", 0), (6, rows[6][1], 0), (None, "", 60)}
 
 
+def test_repeated_passages_go_to_their_last_line(spark):
+    lines = [prose(n).replace(".", "") + "." for n in (7, 2, 26, 2, 2, 8, 4, 74, 10, 21, 8, 1, 1)]
+    text = "\n".join(lines)
+    got = {r["doc_id"]: (r["text"], r["removed_words"]) for r in remove_repeated_passages(frame(spark, [(1, text), (2, text), (3, f"new words {text}")])).collect()}
+    assert got == {1: (text, 0), 2: ("", 166), 3: ("new words ", 166)}
+
+
 def test_leaks_are_found_word_for_word_and_with_changes(spark):
     items = [prose(40) for _ in range(8)]
     changed = items[1].split()
