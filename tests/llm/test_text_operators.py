@@ -87,6 +87,13 @@ def test_repeated_passages_go_to_their_last_line(spark):
     assert got == {1: (text, 0), 2: ("", 166), 3: ("new words ", 166)}
 
 
+def test_passages_that_begin_and_end_inside_sentences_go(spark):
+    passage = prose(70).replace(".", "")
+    rows = [(1, f"one {passage} two."), (2, f"{prose(40)} three {passage} four {prose(40)}")]
+    got = {r["doc_id"]: (r["text"], r["removed_words"]) for r in remove_repeated_passages(frame(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (rows[1][1].replace(f"{passage} ", ""), 70)}
+
+
 def test_leaks_are_found_word_for_word_and_with_changes(spark):
     items = [prose(40) for _ in range(8)]
     changed = items[1].split()
