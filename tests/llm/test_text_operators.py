@@ -104,6 +104,13 @@ def test_leaks_are_found_word_for_word_and_with_changes(spark):
     assert find_leaks(frame(spark, rows), benchmark.where("false")).count() == 0
 
 
+def test_an_item_that_most_documents_hold_is_found_in_all(spark):
+    item = prose(40)
+    rows = [(i, f"{prose(60)} {item} {prose(30)}") for i in range(20)] + [(100 + i, prose(100)) for i in range(5)]
+    found = find_leaks(frame(spark, rows), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, 7) for i in range(20)}
+
+
 def test_shards_have_exact_sizes_and_lose_no_row(spark):
     rows = [(i % 700, None if i % 50 == 0 else f"t{i % 700}") for i in range(1003)]  # with repeated rows
     got = shuffle_into_shards(frame(spark, rows), 4, rows_per_block=100).collect()
