@@ -35,7 +35,7 @@ IN_WORD = ~(BREAKS | byte_class((0x09, 0x09), (0x20, 0x20)))
 NO_LANGUAGE = "und"
 NO_ID = np.iinfo(np.int64).max  # stands for a null document id
 
-HELD = 3_000_000  # runs of words that a task counts before it hands them on
+HELD = 1_200_000  # runs of words that a task counts before it hands them on
 RANGE_RUNS = 4_000_000  # distinct runs in one range of fingerprints, about
 BROADCAST_RUNS = 4_000_000  # frequent runs that a join may ship to every executor: 32 MB
 LARGEST_MAP = 27  # bits of the largest bit map's size: 16 MB
@@ -140,9 +140,9 @@ def count_runs(docs: DataFrame, sizes: tuple[int, ...], total_words: int, least:
                 runs = Runs(batch.column("lang").slice(row, stop - row), data, offsets, bits)
                 for size in sizes:
                     at = runs.starts(size) if seen is None else _allowed(seen, runs, size)
-                    held.append((runs.fingerprints(at, size), runs.checks(at, size), runs.row[at] + documents))
+                    held.append((runs.fingerprints(at, size), runs.checks(at, size), (runs.row[at] + documents).astype(np.uint32)))
                     waiting += len(at)
-                ids.append(batch.column("doc_id").slice(row, stop - row).to_numpy(zero_copy_only=False))
+                ids.append(np.array(batch.column("doc_id").slice(row, stop - row)))  # a copy, so that the batch can go
                 documents += stop - row
                 if waiting >= HELD:
                     yield hand_on(ids, held)
