@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from squall.functions.timeparts import days_between_floor
 from squall.schemas import MEASURES
+from squall.tables import MonthlyTable
 
 UPSERT_COLUMNS = ("obs_id", "loaded_at", "wdir", "wspd", "gst", "wvht", "pres", "atmp", "wtmp")
 
@@ -84,36 +85,19 @@ def late_readings(valid: DataFrame) -> DataFrame:
     ).select("station_id", F.col("year").cast("int"), "rows", "late_rows", "max_lag_days")
 
 
-def _latest_version(spark, folder: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(int(name[2:]))
-    return max(done) if done else None
-
-
-def read_curated(spark, folder: str) -> DataFrame | None:
-    """The newest complete version of a curated readings table, or None before the first merge."""
-    v = _latest_version(spark, folder)
-    return None if v is None else spark.read.parquet(f"{folder}/v={v}")
+CURATED_SCHEMA = (
+    "station_id string, ts timestamp_ntz, obs_id bigint, loaded_at timestamp_ntz, wdir double, wspd double, "
+    "gst double, wvht double, pres double, atmp double, wtmp double, obs_ids array<bigint>"
+)
 
 
 def merge_into_table(spark, folder: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of valid readings into the curated table stored under ``folder``.
+    """Merge a batch of valid readings into the curated table under ``folder`` and return the whole table.
 
-    Each merge writes a new version folder next to the previous ones and
-    readers take the newest complete one, so an interrupted merge leaves the
-    table as it was; a rerun with the same input produces the same table.
+    Only months that the batch has readings in are rewritten. An interrupted
+    merge leaves the table as it was; a rerun with the same input produces the
+    same table.
     """
-    current = read_curated(spark, folder)
-    merged = upsert_readings(current, batch)
-    v = _latest_version(spark, folder)
-    target = f"{folder}/v={0 if v is None else v + 1}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    table = MonthlyTable(spark, folder, CURATED_SCHEMA)
+    table.merge(batch, upsert_readings)
+    return table.read()

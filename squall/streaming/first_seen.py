@@ -4,13 +4,11 @@ Snapshots repeat unchanged readings poll after poll. A streaming aggregation
 keyed by (station, reading time) keeps, in the checkpointed state store, the
 first poll, the set of snapshots and the earliest line's features. Each
 micro-batch emits only the keys it changed (update mode), and those are merged
-by key into a versioned table, so a stop and restart emits no reading twice.
+by key into their months of the table, so a stop and restart emits no reading twice.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +17,7 @@ from squall.operators.snapshots import kept_rows
 from squall.schemas import FEATURES
 from squall.sources.snapshots import parse_snapshots
 from squall.streaming.sources import stream_snapshots
+from squall.tables import MonthlyTable
 
 KEY = ("station_id", "reading_ts")
 TABLE_SCHEMA = (
@@ -27,40 +26,19 @@ TABLE_SCHEMA = (
 )
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def seen_table(spark: SparkSession, folder: str) -> MonthlyTable:
+    """The merged table, kept by month of the reading."""
+    return MonthlyTable(spark, folder, TABLE_SCHEMA, ts="reading_ts")
 
 
 def latest_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest complete version of the merged table (empty before the first batch)."""
-    versions = _versions(spark, folder)
-    if not versions:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.parquet(os.path.join(folder, f"v={versions[-1]}"))
-
+    """The merged table as it is now (empty before the first batch)."""
+    return seen_table(spark, folder).read()
 
-def merge_updates(spark: SparkSession, folder: str, updates: DataFrame, batch_id: int) -> None:
-    """Write version ``batch_id``: the previous version with the updated keys replaced.
 
-    A replayed batch id rebuilds the same version from the version before it.
-    """
-    earlier = [v for v in _versions(spark, folder) if v < batch_id]
-    if earlier:
-        base = spark.read.parquet(os.path.join(folder, f"v={earlier[-1]}"))
-        merged = base.join(updates.select(*KEY), list(KEY), "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    merged.write.mode("overwrite").parquet(os.path.join(folder, f"v={batch_id}"))
+def replace_keys(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """``current`` with the updated keys replaced, which a replayed batch repeats without effect."""
+    return current.join(updates.select(*KEY), list(KEY), "left_anti").unionByName(updates)
 
 
 def first_seen_stream(lines: DataFrame, stations: DataFrame, state_horizon: str | None = None) -> DataFrame:
@@ -104,7 +82,9 @@ def start_first_seen(
     agg = first_seen_stream(lines, stations.cache(), state_horizon)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_updates(spark, table_folder, batch, batch_id)
+        updates = batch.persist()
+        seen_table(spark, table_folder).merge(updates, replace_keys)
+        updates.unpersist()
 
     writer = agg.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger_interval)
