@@ -70,3 +70,13 @@ def days_between_floor(start: str | Column, end: str | Column) -> Column:
 def hour_start(ts: Column) -> Column:
     """The clock hour a reading lies in, the same in every session time zone."""
     return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.second(ts).cast("decimal(18,6)"))
+
+
+def storm_minute(date: str | Column, time: str | Column) -> Column:
+    """The minute a storm report names, by the rules of :func:`storm_begin_hour`."""
+    return storm_begin_hour(date, time) + F.make_dt_interval(mins=(_col(time) % 100).cast("int"))
+
+
+def day_start(ts: Column) -> Column:
+    """Midnight of the day a time lies in."""
+    return F.to_date(ts).cast("timestamp_ntz")

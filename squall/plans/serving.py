@@ -20,7 +20,7 @@ from squall.plans.training import _fit_forest, _save, prepare
 from squall.schemas import FEATURES
 from squall.sources.messages import decode_messages, encode_features
 from squall.sources.snapshots import parse_snapshots
-from squall.streaming import first_seen, publish, scoring
+from squall.streaming import first_seen, publish, scoring, warnings, waves
 from squall.streaming.sources import MESSAGE_SCHEMA, stream_parquet
 
 
@@ -131,8 +131,10 @@ def train_serve_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streaming scoring -----------------------------------------------------------
 
-def _saved_forest(spark: SparkSession, data_dir: str):
-    """Train the storm forest on the data set, save it, and load it back for serving."""
+def _saved_forest(spark: SparkSession, data_dir: str, model_path: str | None = None):
+    """The saved storm forest at ``model_path``; without one, train it on the data set and save it first."""
+    if model_path:
+        return models.load_model(model_path)
     p = prepare(spark, data_dir)
     path = _save(spark, "random_forest", _fit_forest(p), p.folder)
     return models.load_model(path)
@@ -146,40 +148,69 @@ def _run_scorer(spark: SparkSession, data_dir: str, model, run: str) -> str:
     return out
 
 
-def message_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The consumer stream: valid messages scored with the saved forest; invalid ones quarantined."""
-    model = _saved_forest(spark, data_dir)
+    model = _saved_forest(spark, data_dir, model_path)
     run = run_dir(spark, "scoring")
     return scoring.predictions(spark, _run_scorer(spark, data_dir, model, run))
 
 
-def storm_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Alerts for scored live messages whose storm probability exceeds the threshold."""
-    model = _saved_forest(spark, data_dir)
-    run = run_dir(spark, "alerts")
-    scored = _run_scorer(spark, data_dir, model, run)
+def _alert_sink(spark: SparkSession, data_dir: str, run: str, threshold: float, model_path: str | None) -> str:
+    """Score the messages, raise alerts, and return the folder that holds them."""
+    scored = _run_scorer(spark, data_dir, _saved_forest(spark, data_dir, model_path), run)
     alerts = os.path.join(run, "alerts")
     q = scoring.start_alerts(
         spark, os.path.join(scored, "predictions"), alerts, os.path.join(run, "alert-checkpoint"),
         threshold, available_now=True,
     )
     q.awaitTermination()
+    return alerts
+
+
+def storm_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.5, model_path: str | None = None) -> DataFrame:
+    """Alerts for scored live messages whose storm probability exceeds the threshold."""
+    alerts = _alert_sink(spark, data_dir, run_dir(spark, "alerts"), threshold, model_path)
     return spark.read.schema(scoring.ALERT_SCHEMA).parquet(alerts)
 
 
+def storm_warnings(
+    spark: SparkSession, data_dir: str, gap_minutes: int = warnings.GAP_MINUTES, threshold: float = 0.5, model_path: str | None = None
+) -> DataFrame:
+    """One warning per storm and station: alerts at most ``gap_minutes`` apart joined as they stream in."""
+    run = run_dir(spark, "warnings")
+    alerts, folder = _alert_sink(spark, data_dir, run, threshold, model_path), os.path.join(run, "warnings")
+    warnings.start_warnings(
+        spark, alerts, folder, os.path.join(run, "warning-checkpoint"), gap_minutes, available_now=True
+    ).awaitTermination()
+    return warnings.read_warnings(spark, folder, gap_minutes)
+
+
+def live_wave_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live wave reading of the serving list once, with an alert when it is above its station's usual high."""
+    run = run_dir(spark, "waves")
+    usual = waves.usual_heights(read_table(spark, data_dir, "readings"))
+    usual.write.parquet(os.path.join(run, "usual"))
+    usual, folder = spark.read.parquet(os.path.join(run, "usual")), os.path.join(run, "alerts")
+    waves.start_wave_alerts(
+        spark, _path(data_dir, "snapshot_lines"), read_table(spark, data_dir, "stations"), usual,
+        folder, os.path.join(run, "checkpoint"), available_now=True,
+    ).awaitTermination()
+    return waves.wave_alerts(spark, folder)
+
+
 LIVE_SCHEMA = (
     "snapshot_id string, line_no int, station_id string, wdir double, wspd double, gst double, "
     "pres double, atmp double, probability double, prediction double"
 )
 
 
-def live_storm_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_storm_serving(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Landed snapshots cleaned and published as messages, then decoded and scored, both as streams.
 
     Messages stay traceable to their snapshot line; rows with a feature still
     missing after median filling are quarantined as 'missing_feature'.
     """
-    model = _saved_forest(spark, data_dir)
+    model = _saved_forest(spark, data_dir, model_path)
     run = run_dir(spark, "live")
     published = os.path.join(run, "messages")
     q = publish.start_publisher(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from squall.config import read_table, run_dir
 from squall.operators import cleaning, labeling
+from squall.operators.episodes import episode_conditions
 from squall.operators.metrics import confusion, exact_auc, weighted_metrics
 from squall.plans.exploration import wind_anomaly_frame
 from squall.schemas import FEATURES
@@ -143,3 +144,8 @@ def station_storm_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     lead window holds it.
     """
     return labeling.storm_lead_profile(_clean(spark, data_dir), _reports(spark, data_dir))
+
+
+def storm_episode_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all stations measured during each storm episode: strongest gust, highest wave, lowest pressure."""
+    return episode_conditions(_reports(spark, data_dir), read_table(spark, data_dir, "readings"))
