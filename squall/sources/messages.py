@@ -22,10 +22,6 @@ _TYPED = T.StructType(
     [T.StructField(FEATURE_WIRE_NAMES[f], T.DoubleType()) for f in FEATURES]
     + [T.StructField("STN", T.StringType()), T.StructField("TS", T.StringType())]
 )
-# Shape view: any token is accepted as text, so only broken JSON or a
-# non-object value sets the corrupt-record field.
-_SHAPE = T.StructType([T.StructField("STN", T.StringType()), T.StructField("_corrupt", T.StringType())])
-
 _TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
 
@@ -48,6 +44,41 @@ def _iso_ts(text: Column) -> Column:
 
 
 _STRICT = {"allowSingleQuotes": "false"}
+# The value as a member of an object around it; text that closes that object early breaks the list around the value.
+_MEMBER = "v map<string,string>, _corrupt string"
+
+
+def _is_object(text: Column) -> Column:
+    """Whether the text is one JSON object and nothing else.
+
+    Text after the object can only look right in one of two places: as further
+    members of an enclosing object, or as further items of an enclosing list.
+    """
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _MEMBER, {**_STRICT, "columnNameOfCorruptRecord": "_corrupt"})
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<STN:string>>", _STRICT)
+    alone = (F.size(items) == 1) & F.get(items, F.lit(0)).isNotNull()
+    return F.is_valid_utf8(text) & F.coalesce(member["v"].isNotNull() & member["_corrupt"].isNull() & alone, F.lit(False))
+
+
+def _text_field(text: Column, name: str, value: Column) -> Column:
+    """``value``, which was read from the field as text, if the field is a JSON string.
+
+    Other kinds also read as text, so the field is read again as the kind that
+    the value looks like. A bare NaN or Infinity reads as text in quotes.
+    """
+
+    def reads_as(kind: str) -> Column:
+        return F.from_json(text, f"{name} {kind}", _STRICT)[name].isNotNull()
+
+    other = (
+        F.when(value.rlike(r"^\s*\{"), reads_as("map<string,string>"))
+        .when(value.rlike(r"^\s*\["), reads_as("array<string>"))
+        .when(value.isin("true", "false"), reads_as("boolean"))
+        .when(value.rlike(r"^-?[0-9]"), reads_as("double"))
+        .when(value.rlike(r'^"[+-]?(NaN|INF|Infinity)"$'), ~text.rlike(rf'"{name}"\s*:\s*"'))
+        .otherwise(F.lit(False))
+    )
+    return F.when(~other, value)
 
 
 def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
@@ -61,20 +92,10 @@ def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFr
     text = F.col("value").cast("string")
     decoded = messages.select(
         *keep,
-        F.is_valid_utf8(text).alias("_utf8"),
-        F.from_json(text, _TYPED).alias("_t"),
-        F.from_json(text, _SHAPE, {**_STRICT, "columnNameOfCorruptRecord": "_corrupt"}).alias("_s"),
-        # one object and nothing else: a second one, or text after it, changes the count or the end
-        F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<STN:string>>", _STRICT).alias("_list"),
-        F.rtrim(F.regexp_replace(text, r"\s+$", "")).endswith("}").alias("_closed"),
-        # the field itself tells its kind: a number or a truth value also reads as one, a text does not
-        F.from_json(text, "STN double").alias("_number"),
-        F.from_json(text, "STN boolean").alias("_truth"),
-    )
-    alone = F.coalesce((F.size("_list") == 1) & F.get("_list", F.lit(0)).isNotNull() & F.col("_closed"), F.lit(False))
-    is_object = F.col("_utf8") & F.col("_s").isNotNull() & F.col("_s._corrupt").isNull() & alone
-    stn = F.col("_t.STN")
-    stn_is_text = stn.isNotNull() & F.col("_number.STN").isNull() & F.col("_truth.STN").isNull() & ~stn.rlike(r"^[{\[]")
+        text.alias("_text"),
+        _is_object(text).alias("_object"),
+    ).withColumn("_t", F.when(F.col("_object"), F.from_json("_text", _TYPED)))
+    is_object, stn = F.col("_object"), _text_field(F.col("_text"), "STN", F.col("_t.STN"))
     values = {}
     all_ok = F.lit(True)
     for f in FEATURES:
@@ -83,9 +104,8 @@ def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFr
         values[f] = F.when(is_object & usable, v)
         all_ok = all_ok & usable
     reason = F.when(~is_object, F.lit(MALFORMED)).when(~all_ok, F.lit(MISSING_FEATURE))
-    station = F.when(is_object & stn_is_text, stn)
     # a station column the caller keeps (e.g. carried beside the value) wins
-    station_cols = [] if "station_id" in keep else [station.alias("station_id")]
+    station_cols = [] if "station_id" in keep else [stn.alias("station_id")]
     return decoded.select(
         *keep,
         reason.isNull().alias("valid"),

@@ -15,6 +15,7 @@ import oracle
 from squall.operators.cleaning import valid_readings
 from squall.operators.profiling import approx_station_days
 from squall.plans import readings, serving
+from squall.sources.messages import decode_messages
 
 FEATURES = ("WDIR", "WSPD", "GST", "PRES", "ATMP")
 TS = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$")
@@ -124,3 +125,16 @@ def test_station_days_are_exact_in_every_year(spark, sf001):
     exact = dict(oracle.duck(sf001).sql(EXACT_STATION_DAYS).fetchall())
     valid = valid_readings(spark.read.parquet(f"{sf001}/readings.parquet"))
     assert {r["year"]: r["station_days"] for r in approx_station_days(valid).collect()} == exact
+
+
+def test_message_decode_tells_objects_and_texts_apart(spark):
+    # made-up values: a good message with text around it, and stations that look like other kinds
+    good = '{"WDIR":1,"WSPD":2,"GST":3,"PRES":4,"ATMP":5}'
+    values = [f(good) for f in (
+        str, "{} ] {{}}".format, "{} }} {{".format, '{},"w":{{}}'.format, "{},{{}}".format, "{}{{}}".format, "[{}]".format, " {} \n".format, "{}}}".format, "{} x".format,
+        '{}}},{{"v":{{}}'.format, "x{}".format)]
+    stations = ['"[72001]"', '"{x"', '"{}"', '"NaN"', "NaN", '"72001"', "72001", '"true"', "true", '["a"]', '{"a":1}', "null", '"-"', '" b "', '"Infinity"', '"-5 x"', '""']
+    values += [good[:-1] + f',"STN":{s}}}' for s in stations]
+    rows = [(0, i, v.encode()) for i, v in enumerate(values)]
+    decoded = decode_messages(spark.createDataFrame(rows, "partition int, offset bigint, value binary")).orderBy("offset").collect()
+    assert [(r["reason"], r["station_id"]) for r in decoded] == [(w[0], w[2]) for w in (_decode_one(v.encode()) for v in values)]
