@@ -1,15 +1,21 @@
 """Reply trees to training conversations.
 
-``conversation_paths`` walks reply trees from their roots, one reply level per
-self-join, and ranks each tree's branches by the sum of their messages' scores.
-``format_paths`` writes each path as one text with marked turns, and
-``read_turns`` and ``loss_texts`` read that text back.
+``conversation_paths`` finds each tree's paths from root to leaf and ranks them
+by the sum of their messages' scores. ``format_paths`` writes each path as one
+text with marked turns, and ``read_turns`` and ``loss_texts`` read that text back.
+
+Paths grow by doubling. The table of parents joins itself, so that each message
+knows its ancestor 1, 2, 4, 8 ... replies up, and the messages known on a path
+lead to as many new ones. A conversation of n turns takes about log2(n) rounds.
 
 Template: ``<|im_start|>role\\ntext<|im_end|>\\n`` for each turn. Control strings
 inside roles and texts are escaped reversibly, so no message can open or close
 a turn. Null roles and texts count as empty. Messages whose parent is unknown
-start trees of their own; equal scores rank the path with the smaller leaf
-first; an empty table gives no rows.
+start trees of their own. Turns without a conversation are left out, and so are
+messages that answer each other in a circle, with all replies to them: they have
+no root. Message ids are unique within a tree. Equal scores rank the path with the
+smaller leaf first; repeated turns stay, one after another; an empty table gives
+no rows. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -39,36 +45,36 @@ def chain_replies(turns: DataFrame, conversation: str = "conv_id", order: str =
     Returns ``tree, message, parent, role, text, score``. Rows of equal order
     stand by role, then text.
     """
-    by = Window.partitionBy("tree").orderBy(order, "role", "text")
-    at = turns.withColumnRenamed(conversation, "tree").withColumn("message", F.row_number().over(by))
+    by = Window.partitionBy("tree").orderBy("order", "role", "text")
+    known = turns.where(F.col(conversation).isNotNull()).select(F.col(conversation).alias("tree"), F.col(order).alias("order"), "role", "text")
+    at = known.withColumn("message", F.row_number().over(by))
     return at.select("tree", "message", F.when(F.col("message") > 1, F.col("message") - 1).alias("parent"), "role", "text", F.lit(1.0).alias("score"))
 
 
 def conversation_paths(messages: DataFrame, best: int | None = None) -> DataFrame:
     """Root-to-leaf paths: ``tree, branch`` (1 is the best), ``score`` and ``path`` (message ids from the root).
 
-    Each round joins the open paths with the replies of their last message, on
-    ids alone; texts never move here. Open paths of each round are kept in the
-    shared folder. ``best`` keeps so many branches of a tree.
+    Rounds move ids and scores alone, never texts. Each round's new rows are kept
+    in the shared folder. ``best`` keeps so many branches of a tree.
     """
     links = saved(messages.select("tree", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score")), "replies")
-    known = links.select("tree", F.col("message").alias("parent"))
-    roots = links.where("parent is null").unionByName(links.where("parent is not null").join(known, ["tree", "parent"], "left_anti").select(links.columns))
-    has_reply = links.where("parent is not null").select("tree", F.col("parent").alias("last"), F.lit(True).alias("answered")).distinct()
-    replies = links.where("parent is not null").select("tree", F.col("parent").alias("last"), F.col("message").alias("next"), F.col("score").alias("more"))
-    open_paths = roots.select("tree", F.col("message").alias("last"), F.array("message").alias("path"), "score")
-    leaves = None
-    while True:
-        level = saved(open_paths.join(has_reply, ["tree", "last"], "left"), "reply-paths")
-        ended = level.where("answered is null").select("tree", "last", "path", "score")
-        leaves = ended if leaves is None else leaves.unionByName(ended)
-        going = level.where("answered")
-        if going.isEmpty():
-            break
-        open_paths = going.join(replies, ["tree", "last"]).select(
-            "tree", F.col("next").alias("last"), F.concat("path", F.array("next")).alias("path"), (F.col("score") + F.col("more")).alias("score")
-        )
-    ranked = leaves.withColumn("branch", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "last")))
+    up = saved(links.select("tree", "message", F.col("parent").alias("up")).join(links.select("tree", F.col("message").alias("up")), ["tree", "up"]), "ancestors")
+    leaves = links.join(up.select("tree", F.col("up").alias("message")), ["tree", "message"], "left_anti")
+    on_path = saved(leaves.select("tree", F.col("message").alias("leaf"), "message", F.lit(0).alias("above")), "path-messages")
+    most = links.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    reach = 1  # replies between a message and its ancestor in ``up``
+    while reach <= most and not up.isEmpty():
+        new = on_path.join(up, ["tree", "message"]).select("tree", "leaf", F.col("up").alias("message"), (F.col("above") + reach).alias("above"))
+        on_path = on_path.unionByName(saved(new, "path-messages"))
+        further = up.select("tree", F.col("message").alias("up"), F.col("up").alias("next"))
+        up = saved(up.join(further, ["tree", "up"]).select("tree", "message", F.col("next").alias("up")), "ancestors")
+        reach *= 2
+    # whoever still has an ancestor that far up goes round in a circle
+    rooted = on_path.join(up.select("tree", F.col("message").alias("leaf")), ["tree", "leaf"], "left_anti")
+    steps = F.array_sort(F.collect_list(F.struct((-F.col("above")).alias("step"), "message", "score")))
+    paths = rooted.join(links.select("tree", "message", "score"), ["tree", "message"]).groupBy("tree", "leaf").agg(steps.alias("steps"))
+    scored = paths.select("tree", "leaf", F.aggregate("steps", F.lit(0.0), lambda total, s: total + s["score"]).alias("score"), F.col("steps.message").alias("path"))
+    ranked = scored.withColumn("branch", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")))
     return (ranked.where(F.col("branch") <= best) if best else ranked).select("tree", "branch", "score", "path")
 
 
