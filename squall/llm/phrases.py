@@ -234,11 +234,14 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, bits: i
     for size in sizes[2:]:
         last = saved(count_runs(docs, (size,), total, least, bit_map(last), bits), "word-runs")
         runs = runs.unionByName(last)
+    # a run of three words can also share its fingerprint with a shorter one, which was counted apart
+    several = F.max("mixed") | (F.count("*") > 1)
+    runs = runs.groupBy("print").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"), several.alias("mixed"))
     lists = runs.where("not mixed").groupBy("doc_id").agg(F.collect_list("print").alias("wanted"))
     lists = F.broadcast(lists) if runs.count() <= BROADCAST_RUNS else lists
     spelt = _spell(docs.join(lists, "doc_id"), sizes, bits).dropDuplicates(["print"])
     found = spelt.join(runs.where("not mixed"), "print").select("lang", "phrase", "size", "n")
-    mixed = runs.where("mixed").select("print").distinct()
+    mixed = runs.where("mixed").select("print")
     if not mixed.isEmpty():
         found = found.unionByName(_recount(docs, sizes, mixed, least, bits))
     return saved(found, "phrases"), words
