@@ -109,7 +109,7 @@ def _counted(prints: np.ndarray, checks: np.ndarray, pointers: np.ndarray, count
 
 
 def count_runs(docs: DataFrame, sizes: tuple[int, ...], total_words: int, least: int, seen: np.ndarray | None = None, bits: int = 64) -> DataFrame:
-    """Frequent runs: ``print, n``, ``doc_id`` of a document that holds one, and ``mixed`` for several phrases in one fingerprint."""
+    """Frequent runs: ``print``, its second hash ``check``, ``n``, ``doc_id`` of a document that holds one, and ``mixed`` for several phrases in one fingerprint."""
     ranges = max(0, (total_words * len(sizes) // RANGE_RUNS).bit_length())
 
     def hand_on(ids: list[np.ndarray], held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
@@ -157,14 +157,14 @@ def count_runs(docs: DataFrame, sizes: tuple[int, ...], total_words: int, least:
         pointers = np.concatenate([np.frombuffer(i, np.int64)[np.frombuffer(p, np.uint32)] for i, p in zip(columns["ids"], columns["pointers"], strict=True)])
         prints, low, high, pointers, counts = _counted(prints, checks, pointers, counts.astype(np.int64))
         often = counts >= least
-        return pa.table({"print": prints[often].view(np.int64), "n": counts[often], "doc_id": pointers[often], "mixed": (low != high)[often]})
+        return pa.table({"print": prints[often].view(np.int64), "check": low[often].view(np.int32), "n": counts[often], "doc_id": pointers[often], "mixed": (low != high)[often]})
 
     packed = docs.mapInArrow(run, "range long, prints binary, checks binary, pointers binary, counts binary, ids binary")
-    return packed.groupBy("range").applyInArrow(add_up, "print long, n long, doc_id long, mixed boolean")
+    return packed.groupBy("range").applyInArrow(add_up, "print long, check int, n long, doc_id long, mixed boolean")
 
 
 def _spell(docs: DataFrame, sizes: tuple[int, ...], bits: int) -> DataFrame:
-    """``print, lang, phrase, size`` for each document's ``wanted`` fingerprints."""
+    """``print, check, lang, phrase, size`` for each document's ``wanted`` fingerprints."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,12 +178,15 @@ def _spell(docs: DataFrame, sizes: tuple[int, ...], bits: int) -> DataFrame:
                     at = runs.starts(size)
                     prints = runs.fingerprints(at, size)
                     here = np.flatnonzero(np.isin(prints ^ mix(runs.row[at].astype(np.uint64) + np.uint64(1)), wanted))
-                    here = here[np.unique(prints[here], return_index=True)[1]]
-                    found += [(int(p), languages[int(runs.row[i])].as_py(), runs.text(i, size), size) for p, i in zip(prints[here].view(np.int64), at[here], strict=True)]
-            columns = zip(*found, strict=True) if found else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.string(), pa.int32()), strict=True)], ["print", "lang", "phrase", "size"])
+                    checks = runs.checks(at[here], size)
+                    once = np.unique(prints[here] ^ mix(checks.astype(np.uint64)), return_index=True)[1]
+                    found += [(p, c, languages[int(runs.row[i])].as_py(), runs.text(i, size), size) for p, c, i in zip(
+                        prints[here[once]].view(np.int64).tolist(), checks[once].view(np.int32).tolist(), at[here[once]].tolist(), strict=True)]
+            columns = zip(*found, strict=True) if found else [[]] * 5
+            kinds = (pa.int64(), pa.int32(), pa.string(), pa.string(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["print", "check", "lang", "phrase", "size"])
 
-    return docs.select("lang", "text", "wanted").mapInArrow(run, "print long, lang string, phrase string, size int")
+    return docs.select("lang", "text", "wanted").mapInArrow(run, "print long, check int, lang string, phrase string, size int")
 
 
 def _recount(docs: DataFrame, sizes: tuple[int, ...], mixed: DataFrame, least: int, bits: int) -> DataFrame:
@@ -234,16 +237,14 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10, bits: i
     for size in sizes[2:]:
         last = saved(count_runs(docs, (size,), total, least, bit_map(last), bits), "word-runs")
         runs = runs.unionByName(last)
-    # a run of three words can also share its fingerprint with a shorter one, which was counted apart
-    several = F.max("mixed") | (F.count("*") > 1)
-    runs = runs.groupBy("print").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"), several.alias("mixed"))
     lists = runs.where("not mixed").groupBy("doc_id").agg(F.collect_list("print").alias("wanted"))
     lists = F.broadcast(lists) if runs.count() <= BROADCAST_RUNS else lists
-    spelt = _spell(docs.join(lists, "doc_id"), sizes, bits).dropDuplicates(["print"])
-    found = spelt.join(runs.where("not mixed"), "print").select("lang", "phrase", "size", "n")
+    spelt = _spell(docs.join(lists, "doc_id"), sizes, bits).dropDuplicates(["print", "check"])
+    found = spelt.join(runs.where("not mixed"), ["print", "check"]).select("lang", "phrase", "size", "n")
     mixed = runs.where("mixed").select("print")
     if not mixed.isEmpty():
-        found = found.unionByName(_recount(docs, sizes, mixed, least, bits))
+        # a phrase of another length may share the fingerprint and be known already
+        found = found.unionByName(_recount(docs, sizes, mixed, least, bits)).dropDuplicates(["lang", "phrase"])
     return saved(found, "phrases"), words
 
 
