@@ -35,8 +35,9 @@ IN_WORD = ~(BREAKS | byte_class((0x09, 0x09), (0x20, 0x20)))
 NO_LANGUAGE = "und"
 NO_ID = np.iinfo(np.int64).max  # stands for a null document id
 
-HELD = 1_200_000  # runs of words that a task counts before it hands them on
-RANGE_RUNS = 4_000_000  # distinct runs in one range of fingerprints, about
+TEXT_BYTES = 1 << 19  # of texts hashed at once; a single longer text is still hashed whole
+HELD = 600_000  # runs of words that a task counts before it hands them on
+RANGE_RUNS = 1_000_000  # distinct runs in one range of fingerprints, about
 BROADCAST_RUNS = 4_000_000  # frequent runs that a join may ship to every executor: 32 MB
 LARGEST_MAP = 27  # bits of the largest bit map's size: 16 MB
 _SECOND = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
@@ -136,7 +137,7 @@ def count_runs(docs: DataFrame, sizes: tuple[int, ...], total_words: int, least:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, held, documents, waiting = [], [], 0, 0
         for batch in batches:
-            for row, stop, data, offsets in chunks(batch.column("text")):
+            for row, stop, data, offsets in chunks(batch.column("text"), TEXT_BYTES):
                 runs = Runs(batch.column("lang").slice(row, stop - row), data, offsets, bits)
                 for size in sizes:
                     at = runs.starts(size) if seen is None else _allowed(seen, runs, size)
@@ -169,7 +170,7 @@ def _spell(docs: DataFrame, sizes: tuple[int, ...], bits: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[tuple] = []
-            for row, stop, data, offsets in chunks(batch.column("text")):
+            for row, stop, data, offsets in chunks(batch.column("text"), TEXT_BYTES):
                 languages = batch.column("lang").slice(row, stop - row)
                 runs, lists = Runs(languages, data, offsets, bits), batch.column("wanted").slice(row, stop - row)
                 owner = np.repeat(np.arange(stop - row, dtype=np.uint64), np.diff(lists.offsets.to_numpy()))
@@ -195,7 +196,7 @@ def _recount(docs: DataFrame, sizes: tuple[int, ...], mixed: DataFrame, least: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, stop, data, offsets in chunks(batch.column("text")):
+            for row, stop, data, offsets in chunks(batch.column("text"), TEXT_BYTES):
                 languages = batch.column("lang").slice(row, stop - row)
                 runs = Runs(languages, data, offsets, bits)
                 for size in sizes:
@@ -217,7 +218,7 @@ def language_words(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, stop, data, offsets in chunks(batch.column("text")):
+            for row, stop, data, offsets in chunks(batch.column("text"), TEXT_BYTES):
                 yield pa.RecordBatch.from_arrays([batch.column("lang").slice(row, stop - row), pa.array(np.diff(split(data, offsets, IN_WORD).first))], ["lang", "words"])
 
     return docs.select("lang", "text").mapInArrow(run, "lang string, words long").groupBy("lang").agg(F.sum("words").alias("words"))
