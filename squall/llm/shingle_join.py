@@ -10,6 +10,8 @@ a group that holds at least three quarters of its tokens.
    possible link is tested.
 3. The matrix of these groups shows which of them other groups overlap enough.
    Only those are opened: their documents join on their rarest shared tokens.
+   One document of each class found so far goes first. The others then meet only
+   documents of classes that are still apart.
 
 Each bound is necessary for a link, so none is lost. Documents with equal
 token sets count once until the end. Null and empty texts have no tokens and
@@ -250,17 +252,18 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Edges ``a, b`` between documents of different units in ``sets`` (``rep, unit, n, tokens``)."""
-    held = saved(sets.select("rep", "unit", "n", F.explode("tokens").alias("token")), "open-tokens")
-    spread = held.groupBy("token").agg(F.min("unit").alias("low"), F.max("unit").alias("high"), F.count("*").alias("holders")).where("low <> high")
+    """Edges ``a, b`` between documents of different units and classes in ``sets`` (``rep, unit, class, n, tokens``)."""
+    held = saved(sets.select("rep", "unit", "class", "n", F.explode("tokens").alias("token")), "open-tokens")
+    apart = (F.min("unit") < F.max("unit")) & (F.min("class") < F.max("class"))
+    spread = held.groupBy("token").agg(F.count("*").alias("holders"), apart.alias("apart")).where("apart")
     ranked = held.join(spread.select("token", "holders"), "token")
     order = F.array_sort(F.collect_list(F.struct("holders", "token")))
-    lists = ranked.groupBy("rep", "unit", "n").agg(order.alias("shared")).where("4 * size(shared) >= 3 * n")
-    # the tokens that no other unit holds come first in the order, so they use up part of what a link may miss
+    lists = ranked.groupBy("rep", "unit", "class", "n").agg(order.alias("shared")).where("4 * size(shared) >= 3 * n")
+    # the tokens that nothing apart holds come first in the order, so they use up part of what a link may miss
     rest = (F.size("shared") - F.col("i")).alias("rest")
-    prefix = saved(lists.select("rep", "unit", "n", "shared", F.posexplode("shared.token").alias("i", "token")).select("rep", "unit", "n", "token", rest).where("4 * rest >= 3 * n"), "prefixes")
-    other = prefix.select("token", *[F.col(c).alias(f"{c}2") for c in ("rep", "unit", "n", "rest")])
-    could = (F.col("rep") < F.col("rep2")) & (F.col("unit") != F.col("unit2")) & (7 * F.least("rest", "rest2") >= 3 * (F.col("n") + F.col("n2")))
+    prefix = saved(lists.select("rep", "unit", "class", "n", "shared", F.posexplode("shared.token").alias("i", "token")).select("rep", "unit", "class", "n", "token", rest).where("4 * rest >= 3 * n"), "prefixes")
+    other = prefix.select("token", *[F.col(c).alias(f"{c}2") for c in ("rep", "unit", "class", "n", "rest")])
+    could = (F.col("rep") < F.col("rep2")) & (F.col("unit") != F.col("unit2")) & (F.col("class") != F.col("class2")) & (7 * F.least("rest", "rest2") >= 3 * (F.col("n") + F.col("n2")))
     pairs = prefix.join(other, "token").where(could).select("rep", "rep2").distinct()
     texts = sets.select("rep", "n", "tokens")
     tested = pairs.join(texts, "rep").join(texts.toDF("rep2", "n2", "tokens2"), "rep2")
@@ -294,8 +297,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     total = placed.agg(F.sum("n")).first()[0] or 0
     overlap = shared_tokens(group_matrix(tokens, max(0, int(total // BUCKET_BITS_TOKENS).bit_length())))
     opened = tokens.join(overlap.withColumnRenamed("key", "unit"), "unit").where("4 * shared >= 3 * n")
-    outer = _rarest_first(saved(opened.select("rep", "unit", "n", "tokens"), "open-groups"))
-    merged = connected_components(links.unionByName(outer)).select(F.col("node").alias("rep"), "root")
+    opened = opened.join(links.toDF("rep", "class"), "rep", "left").withColumn("class", F.coalesce("class", "rep"))
+    opened = saved(opened.select("rep", "unit", "class", "n", "tokens"), "open-groups")
+    # one document of each class first: a family of copies spread over groups becomes one class, whose pairs need no test
+    firsts = saved(_rarest_first(opened.where(F.col("rep") == F.col("class"))), "first-links")
+    wider = connected_components(firsts).toDF("class", "wider")
+    opened = opened.join(wider, "class", "left").withColumn("class", F.coalesce("wider", "class"))
+    outer = _rarest_first(opened.select("rep", "unit", "class", "n", "tokens"))
+    merged = connected_components(links.unionByName(firsts).unionByName(outer)).select(F.col("node").alias("rep"), "root")
     classes = saved(reps.join(merged, "rep", "left").select("d1", "d2", F.coalesce("root", "rep").alias("component_id")), "classes")
     return sets.join(classes, ["d1", "d2"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

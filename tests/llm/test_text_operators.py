@@ -59,6 +59,12 @@ def test_near_duplicates_equal_all_pairs(spark):
                 other[RNG.randrange(60)] = RNG.choice(WORDS)
             texts.append(" ".join(other))
         texts.append(" ".join(words[:50]))
+    family = prose(400).split()  # a family of near copies, dealt over several groups by different edits
+    for i in range(60):
+        copy = family.copy()
+        for _ in range(i % 12):
+            copy[RNG.randrange(400)] = f"edit{RNG.randrange(10_000)}"
+        texts.append(" ".join(copy))
 
     def tokens(text):
         words = re.findall("[^\x20\x09-\x0d]+", (text or "").lower())
