@@ -261,7 +261,8 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     lists = ranked.groupBy("rep", "unit", "class", "n").agg(order.alias("shared")).where("4 * size(shared) >= 3 * n")
     # the tokens that nothing apart holds come first in the order, so they use up part of what a link may miss
     rest = (F.size("shared") - F.col("i")).alias("rest")
-    prefix = saved(lists.select("rep", "unit", "class", "n", "shared", F.posexplode("shared.token").alias("i", "token")).select("rep", "unit", "class", "n", "token", rest).where("4 * rest >= 3 * n"), "prefixes")
+    first = F.slice("shared.token", F.lit(1), F.size("shared") - F.ceil(F.col("n") * 3 / 4).cast("int") + 1)
+    prefix = saved(lists.select("rep", "unit", "class", "n", "shared", F.posexplode(first).alias("i", "token")).select("rep", "unit", "class", "n", "token", rest), "prefixes")
     other = prefix.select("token", *[F.col(c).alias(f"{c}2") for c in ("rep", "unit", "class", "n", "rest")])
     could = (F.col("rep") < F.col("rep2")) & (F.col("unit") != F.col("unit2")) & (F.col("class") != F.col("class2")) & (7 * F.least("rest", "rest2") >= 3 * (F.col("n") + F.col("n2")))
     pairs = prefix.join(other, "token").where(could).select("rep", "rep2").distinct()
