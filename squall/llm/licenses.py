@@ -1,7 +1,8 @@
 """Licence notices in texts, found by ordered signature rules.
 
 A rule is a regular expression over normalised words with a label and a
-priority. A text is searched only with the rules whose keyword it holds.
+priority. A text is searched only with the rules whose keyword it holds; the
+keyword is part of everything that the rule can match.
 Detections that lie inside a detection of higher priority, or of equal
 priority and greater length, are dropped. Base phrases are reported apart and
 their labels always stay.
@@ -55,12 +56,29 @@ FAMILIES = (
     ("python", "python software foundation|psf", ("2",)),
     ("cc0", "cc0|creative commons zero", ("1", "1 0")),
 )
-# how a notice puts a family's name, from the surest wording to the weakest, with its priority
+# how a notice puts a family's name, from the surest wording to the weakest, with its priority and keyword
 WORDINGS = (
-    (40, "(?:released|licensed|distributed|available|provided) under (?:the )?(?:terms of (?:the )?)?(?:gnu )?(?:{name})(?: licen[cs]e)?(?: v(?:ersion)? ?)?"),
-    (30, "(?:subject to|governed by|covered by) (?:the )?(?:terms of (?:the )?)?(?:{name})(?: licen[cs]e)?(?: v(?:ersion)? ?)?"),
-    (20, "(?:{name}) licen[cs]e(?: v(?:ersion)? ?)?"),
-    (10, "spdx licen[cs]e identifier (?:{name})(?: v(?:ersion)? ?)?"),
+    (40, "under", "(?:released|licensed|distributed|available|provided) under (?:the )?(?:terms of (?:the )?)?(?:gnu )?(?:{name})(?: licen[cs]e)?"),
+    (30, "subject to", "subject to (?:the )?(?:terms of (?:the )?)?(?:{name})(?: licen[cs]e)?"),
+    (30, "governed by", "governed by (?:the )?(?:terms of (?:the )?)?(?:{name})(?: licen[cs]e)?"),
+    (30, "covered by", "covered by (?:the )?(?:terms of (?:the )?)?(?:{name})(?: licen[cs]e)?"),
+    (20, "licen", "(?:{name}) licen[cs]e"),
+    (10, "spdx", "spdx licen[cs]e identifier (?:{name})"),
+)
+# short names that stand for a licence without further words if a version follows, as in GPLv3
+SHORT_NAMES = ("gpl", "lgpl", "agpl", "mpl", "epl", "cddl", "eupl")
+# sentences that only the licence's own text or its standard file header holds: label, keyword, words
+BODIES = (
+    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("boost", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "hereby", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("apache-2", "licen", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("gpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
+    ("agpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("zlib", "warranty", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
 )
 # elements that Creative Commons notices combine after "cc by"
 COMMONS = {"nc": "nc|noncommercial|non commercial", "sa": "sa|sharealike|share alike", "nd": "nd|noderivs|noderivatives|no derivatives"}
@@ -75,14 +93,16 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """Every wording of every family, with and without each version, and the Creative Commons combinations."""
-    rules = []
+    """Every wording of every family, with and without each version, licence bodies, and the Creative Commons combinations."""
+    rules = [Rule(label, 50, keyword, words) for label, keyword, words in BODIES]
     for family, name, versions in FAMILIES:
-        for priority, wording in WORDINGS:
+        numbered = [(f"{family}-{v.replace(' ', '.').removesuffix('.0')}", f" ?(?:v(?:ersion)? ?)?{v}(?: 0)?") for v in versions]
+        for priority, keyword, wording in WORDINGS:
             start = wording.format(name=name)
-            keyword = "spdx" if priority == 10 else "licen" if priority == 20 else "under" if priority == 40 else "by" if "by" in wording else "to"
-            rules.append(Rule(family, priority, keyword, start.removesuffix("(?: v(?:ersion)? ?)?")))
-            rules += [Rule(f"{family}-{v.replace(' ', '.').removesuffix('.0')}", priority + 5, keyword, f"{start} ?{v}(?: 0)?") for v in versions]
+            rules.append(Rule(family, priority, keyword, start))
+            rules += [Rule(label, priority + 5, keyword, start + version) for label, version in numbered]
+        if family in SHORT_NAMES:
+            rules += [Rule(label, 15, family, f"(?:gnu )?{family}{version}") for label, version in numbered]
     for parts in ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd")):
         tail = "".join(f" (?:{COMMONS[p]})" for p in parts)
         label = "-".join(("cc-by", *parts))
@@ -123,7 +143,7 @@ SCHEMA = T.StructType([
 _SEP, _WORD = rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]", rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 WORDS = re.compile(_WORD + b"+")
 # every rule and base phrase needs one of these, so texts without them are only counted
-GATE = re.compile(rb"licen[cs]e|spdx|commons|(?<!" + _WORD + rb")cc(?!" + _WORD + rb")|under|(?:subject" + _SEP + rb"+to|(?:governed|covered)" + _SEP + b"+by)")
+GATE = re.compile(rb"licen[cs]e|spdx|commons|(?<!" + _WORD + rb")cc(?!" + _WORD + rb")|under|hereby|redistribution|warranty|unencumbered|(?<!" + _WORD + rb")(?:[al]?gpl|mpl|epl|cddl|eupl)|(?:subject" + _SEP + rb"+to|(?:governed|covered)" + _SEP + b"+by)")
 
 
 def scan_text(raw: bytes, scanner: Scanner) -> tuple[int, int | None, int | None, str, str, float]:

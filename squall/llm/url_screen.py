@@ -2,9 +2,10 @@
 
 Rules decide first; the longest fitting rule wins. A page that no rule fits is
 blocked when its canonical URL is on the list. The list can be as large as the
-crawl, so a blocked Bloom filter of fixed size, sent to every task, lets only
-possible hits go on to an exact join with the list, which removes the filter's
-false positives.
+crawl, so a blocked Bloom filter, sent to every task, lets only possible hits go
+on to an exact join with the list, which removes the filter's false positives.
+The filter grows with the list up to ``MAX_BLOCKS``; a longer list only sends more
+pages to the join.
 
 A URL that is null or has no ``://`` has an empty host, path and canonical
 form, fits no rule, is never listed and is allowed. Repeated pages each keep a
@@ -19,14 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.config import read_table
+from squall.llm.storage import saved
 
 # (host and path, verdict) of the crawl's standing rules
 CRAWL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-# Words in a host name that put all its pages on the block list.
+# Words that put all pages of a host on the block list where they stand as a whole part of its name, between dots and hyphens.
 SPAM_HOST_WORDS = ("casino", "pills", "ads")
 
-FILTER_BLOCKS = 1 << 16  # of 4 x 64 bits: 2 MB at any list size
-LANES = 4
+LANES = 4  # of 64 bits in a filter block
+BLOCK_KEYS = 8  # listed keys for each block, about
+MAX_BLOCKS = 1 << 20  # 40 MB
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -58,16 +61,16 @@ def winning_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found
 
 
-def _filter_bits(key: Column) -> tuple[Column, list[Column]]:
+def _filter_bits(key: Column, blocks: int) -> tuple[Column, list[Column]]:
     """Block of a key, and one bit in each of the block's 64-bit lanes."""
     spread = F.xxhash64(key, F.lit("bits"))
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(spread, 8 * i).bitwiseAND(F.lit(63)).cast("int")) for i in range(LANES)]
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BLOCKS)), bits
+    return F.pmod(F.xxhash64(key), F.lit(blocks)), bits
 
 
-def blocked_bloom_filter(keys: DataFrame, key: str) -> DataFrame:
-    """One row per filter block in use, at most ``FILTER_BLOCKS``: ``block`` and its lanes."""
-    block, bits = _filter_bits(F.col(key))
+def blocked_bloom_filter(keys: DataFrame, key: str, blocks: int) -> DataFrame:
+    """One row per filter block in use, at most ``blocks``: ``block`` and its lanes."""
+    block, bits = _filter_bits(F.col(key), blocks)
     return keys.select(block.alias("block"), *[b.alias(f"lane{i}") for i, b in enumerate(bits)]).groupBy("block").agg(
         *[F.bit_or(f"lane{i}").alias(f"lane{i}") for i in range(LANES)]
     )
@@ -75,17 +78,17 @@ def blocked_bloom_filter(keys: DataFrame, key: str) -> DataFrame:
 
 def in_list(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
     """``rows`` with ``is_listed``: whether ``key`` stands in the one column of ``listed``."""
-    listed = listed.toDF("listed_key").where("listed_key <> ''").distinct()
-    block, bits = _filter_bits(F.col(key))
+    listed = saved(listed.toDF("listed_key").where("listed_key <> ''").distinct(), "listed-keys")
+    blocks = min(MAX_BLOCKS, listed.count() // BLOCK_KEYS + 1)
+    block, bits = _filter_bits(F.col(key), blocks)
     possible = F.lit(True)
     for i, bit in enumerate(bits):
         possible = possible & (F.col(f"lane{i}").bitwiseAND(bit) != 0)
-    probed = rows.withColumn("block", block).join(F.broadcast(blocked_bloom_filter(listed, "listed_key")), "block", "left")
-    probed = probed.withColumn("probe", F.when(F.coalesce(possible, F.lit(False)), F.col(key)))
-    # rows that the filter clears carry no key: each gets one of its own, so that they spread over all tasks
-    probe = F.coalesce("probe", F.concat(F.lit(" "), F.monotonically_increasing_id().cast("string")))
-    joined = probed.withColumn("probe", probe).join(listed, F.col("probe") == F.col("listed_key"), "left")
-    return joined.select(*rows.columns, F.col("listed_key").isNotNull().alias("is_listed"))
+    probed = rows.withColumn("block", block).join(F.broadcast(blocked_bloom_filter(listed, "listed_key", blocks)), "block", "left")
+    probed = probed.withColumn("possible", F.coalesce(possible, F.lit(False)))
+    hits = probed.where("possible").join(listed, F.col(key) == F.col("listed_key"), "left")
+    cleared = probed.where("not possible").select(*rows.columns, F.lit(False).alias("is_listed"))
+    return cleared.unionByName(hits.select(*rows.columns, F.col("listed_key").isNotNull().alias("is_listed")))
 
 
 def screen_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], listed: DataFrame) -> DataFrame:
@@ -101,9 +104,9 @@ def screen_pages(pages: DataFrame, rules: Sequence[tuple[str, str]], listed: Dat
 
 
 def spam_urls(pages: DataFrame, words: Sequence[str] = SPAM_HOST_WORDS) -> DataFrame:
-    """Canonical URLs of all pages on hosts whose name holds one of ``words``."""
+    """Canonical URLs of all pages on hosts that have one of ``words`` as a part of their name."""
     host = url_host(F.col("url"))
-    return pages.where(host.rlike("|".join(words))).select(canonical_url(host, url_path(F.col("url"))).alias("url"))
+    return pages.where(host.rlike(rf"(^|[.-])({'|'.join(words)})([.-]|$)")).select(canonical_url(host, url_path(F.col("url"))).alias("url"))
 
 
 def crawl_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

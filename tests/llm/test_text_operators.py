@@ -19,7 +19,7 @@ from squall.llm.sharding import exchange_matrix, hypergeometric, shuffle_into_sh
 from squall.llm.shingle_join import near_duplicate_classes
 from squall.llm.tokenizing import encode_texts
 from squall.llm.toxicity import fit
-from squall.llm.url_screen import CRAWL_RULES, screen_pages
+from squall.llm.url_screen import CRAWL_RULES, screen_pages, spam_urls
 
 RNG = random.Random(3)
 WORDS = ["".join(RNG.choice("abcdefghijklmno") for _ in range(RNG.randint(2, 7))) for _ in range(900)]
@@ -110,6 +110,20 @@ def test_leaks_are_found_word_for_word_and_with_changes(spark):
     assert find_leaks(frame(spark, rows), benchmark.where("false")).count() == 0
 
 
+def test_most_leaks_are_found_with_three_of_ten_words_changed(spark):
+    rng = random.Random(8)
+    items = [prose(40) for _ in range(60)]
+    rows = [(1000 + i, prose(150)) for i in range(200)]
+    for i, item in enumerate(items):
+        words = item.split()
+        for at in rng.sample(range(40), 12):
+            words[at] = f"other{rng.randrange(1000)}"
+        rows.append((i, f"{prose(70)} {' '.join(words)} {prose(60)}"))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(frame(spark, rows), benchmark).collect()}
+    assert all(doc == item for doc, item in found) and len(found) >= 54
+
+
 def test_an_item_that_most_documents_hold_is_found_in_all(spark):
     item = prose(40)
     rows = [(i, f"{prose(60)} {item} {prose(30)}") for i in range(20)] + [(100 + i, prose(100)) for i in range(5)]
@@ -155,6 +169,20 @@ def test_license_phrases_and_rules(spark):
     assert got[2][:4] == (2, 1, 5, "cc-by-nc,mit") and got[3][:4] == (0, None, None, "")
     assert got[4][4] == "gpl-3" and got[5][3:] == ("apache-2", "apache-2")
     assert len(signature_rules()) > 200
+    bodies = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "it is GPLv3": "gpl-3",
+        "GNU GPL v3 applies": "gpl-3",
+        "This file is subject to the MPL 2.0": "mpl-2",
+        "an example, 2 simple ones": "",
+        None: "",
+        "x" * 200_000 + " LGPL 2.1": "lgpl-2.1",
+    }
+    rows = frame(spark, [(i, t) for i, t in enumerate(bodies)] * 2)
+    assert [r["labels"] for r in scan_licenses(rows).orderBy("doc_id").collect()] == [label for label in bodies.values() for _ in range(2)]
+    for rule in signature_rules():  # a keyword that stood in only some matches would hide the others
+        assert rule.keyword in rule.pattern
     assert outermost([(0, 9, 10, "weak"), (0, 20, 20, "strong"), (15, 25, 10, "beside")]) == [(0, 20, 20, "strong"), (15, 25, 10, "beside")]
 
 
@@ -166,6 +194,16 @@ def test_urls_are_judged_by_longest_rule_then_by_list(spark):
                    ("m.bad.org", None, "block"), ("fine.org", None, "allow"), ("", None, "allow"), ("", None, "allow"), ("x.org", "org/fr/", "allow")]
 
 
+def test_spam_hosts_are_known_by_whole_parts_of_their_names(spark):
+    urls = ["http://downloads.kernel.org/a", "http://roads.gov.uk/b", "http://m.ads-track.example.com/c.html", "http://www.cheap-pills.example.com/d/", None]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)] * 2, "page_id long, url string")
+    assert {r["url"] for r in spam_urls(pages).collect()} == {"ads-track.example.com/c", "cheap-pills.example.com/d"}
+    judged = screen_pages(pages, (), spam_urls(pages)).orderBy("page_id").collect()
+    assert [r["verdict"] for r in judged] == [v for v in ("allow", "allow", "block", "block", "allow") for _ in range(2)]
+    assert screen_pages(pages.where("false"), CRAWL_RULES, spam_urls(pages)).count() == 0
+    assert {r["is_listed"] for r in screen_pages(pages, (), spam_urls(pages.where("false"))).collect()} == {False}
+
+
 def test_fingerprints_see_shared_text_at_any_offset(spark):
     text = prose(300)
     rows = [(1, text, "zz " + text), (2, text, prose(300)), (3, "", None), (4, "a" * 5000, "a" * 5000)]
