@@ -4,6 +4,10 @@ Toxic documents go, passages that stand earlier in the corpus go, one document
 of each near-duplicate class stays, documents that hold benchmark items go,
 and what is left is encoded. Each stage takes the documents its predecessor
 kept, written and read again, so a lost executor never repeats earlier stages.
+
+Documents without text stay and get no tokens. Rows without an id are never
+removed by id: only the toxicity and passage stages can drop them. Columns beyond
+those of the documents are kept up to the last stage.
 """
 
 from __future__ import annotations
@@ -41,8 +45,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class."""
-    return _without(docs, near_duplicate_classes(docs).where("component_id <> doc_id"), "near-duplicates")
+    """The document with the smallest id of each near-duplicate class; of rows that share an id, one."""
+    kept = _without(docs, near_duplicate_classes(docs).where("component_id <> doc_id"), "near-duplicates")
+    again = small(saved(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids"))
+    once = kept.join(again, "doc_id", "left_anti").select(docs.columns)
+    return once.unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
