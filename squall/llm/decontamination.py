@@ -8,10 +8,10 @@ their words with the item's, and of the item's closing sentence (its answer),
 then decides. Items of almost only common words do not stand out by cosine; their
 candidates are all windows near which enough of their words stand.
 
-Word weights come from counts over all documents. The latent space is fitted
-on the items and on passages of at most ``FIT_DOCS`` documents; it only orders
-the search, and all windows of all documents are compared. Items are taken in
-blocks of ``ITEMS`` so that what each task holds has a fixed size.
+Word weights, the latent space and the usual length of a window's vector all
+come from every document and item, and all windows of all documents are
+compared. Items are taken in blocks of ``ITEMS`` so that what each task holds has
+a fixed size.
 
 Null and empty texts and items match nothing. Repeated items and documents
 each give their own rows. Columns other than id and text are ignored.
@@ -31,12 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from squall.config import read_table
-from squall.llm.storage import saved
 from squall.llm.words import ALNUM, chunks, span_hashes, split
 
 ITEMS = 500
-FIT_DOCS = 2_000
-FIT_TASKS = 16  # that share the passages which the latent space is fitted on
+BANDS = 16  # of rows, in which the matrices of all tasks are added up
+TASKS_PER_CORE = 4  # at most, where every task hands on a matrix
 RANK = 128
 STRIDE = 24  # words
 WINDOW = 2 * STRIDE
@@ -116,8 +115,10 @@ def _summed(passages: DataFrame, part: Callable[[pa.Array], np.ndarray], shape:
     """Sum of the matrices that ``part`` gives for all batches of the one column of ``passages``.
 
     Every task adds up its own batches and hands on bands of rows, which Spark adds up band by band.
+    Small partitions are read together, so that the matrices handed on do not outgrow the passages.
     """
-    bands = np.array_split(np.arange(shape[0]), FIT_TASKS)
+    bands = np.array_split(np.arange(shape[0]), BANDS)
+    passages = passages.coalesce(TASKS_PER_CORE * passages.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
@@ -178,24 +179,33 @@ def window_sums(words: np.ndarray, first: np.ndarray, vocabulary: Vocabulary, ve
     return starts[keep], np.minimum(starts[keep] + WINDOW, first[row_of[keep] + 1]), pairs[keep]
 
 
-def latent_space(passages: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, float]:
+def latent_space(texts: DataFrame, items: pa.Array, vocabulary: Vocabulary, idf: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, float]:
     """Weighted word vectors in the leading right singular vectors of the TF-IDF matrix of all windows.
 
+    The windows of the few items together weigh as much as those of all texts,
+    or what tells items apart would be lost among the texts' own subjects.
+
     Two distributed passes: one sketches the range of the matrix by random
     directions, the other gives the small matrix whose eigenvectors turn the
     sketch into singular vectors. Each direction is scaled to equal spread.
-    Also returns the usual length of a window's vector.
+    Also returns the usual length of the vector of a text's window.
     """
     n = len(idf)
     if not n:
         return np.zeros((0, 1), np.float32), 1.0
     rank = min(rank, n)
 
+    def weighed(part: Callable[[pa.Array], np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """``part`` summed over all texts, and the same with the items; the last row of a part counts its windows."""
+        all_texts, own = _summed(texts, part, (size + 1, rank)), part(items)
+        return all_texts, all_texts[:-1] + own[:-1] * max(all_texts[-1, 0], 1) / max(own[-1, 0], 1)
+
     def sketch(column: pa.Array) -> np.ndarray:
-        out = np.zeros((n, rank))
+        out = np.zeros((n + 1, rank))
         start = (idf[:, None] * np.random.default_rng(11).standard_normal((n, rank))).astype(np.float32)
         for _, words, first in _chunk_words(column):
             starts, ends, sums = window_sums(words, first, vocabulary, start)
+            out[n] += len(sums)
             at, number = vocabulary.find(words)
             for shift in range(WINDOW // STRIDE):  # a word lies in as many windows
                 window = np.searchsorted(starts, at, "right") - 1 - shift
@@ -204,24 +214,26 @@ def latent_space(passages: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, r
                 words_in, begin = np.unique(number[inside][order], return_index=True)
                 if len(words_in):
                     out[words_in] += np.add.reduceat(sums[window[inside][order]], begin)
-        return out * idf[:, None]
+        out[:n] *= idf[:, None]
+        return out
 
-    basis = np.linalg.qr(_summed(passages, sketch, (n, rank)))[0]
+    basis = np.linalg.qr(weighed(sketch, n)[1])[0]
     weighted = (idf[:, None] * basis).astype(np.float32)
 
     def gram(column: pa.Array) -> np.ndarray:
-        out = np.zeros((rank + 1, rank))  # the last row counts windows
+        out = np.zeros((rank + 1, rank))
         for _, words, first in _chunk_words(column):
             sums = window_sums(words, first, vocabulary, weighted)[2]
             out[:rank] += sums.T @ sums
             out[rank] += len(sums)
         return out
 
-    total = _summed(passages, gram, (rank + 1, rank))
-    spread, turn = np.linalg.eigh(total[:rank])
+    all_texts, total = weighed(gram, rank)
+    spread, turn = np.linalg.eigh(total)
     kept = spread > 1e-6 * max(spread[-1], 1e-12)
-    usual = np.sqrt(kept.sum() / max(total[rank, 0], 1))
-    return (weighted @ (turn[:, kept] / np.sqrt(spread[kept]))).astype(np.float32), usual
+    turn = turn[:, kept] / np.sqrt(spread[kept])
+    usual = np.sqrt(np.sum(turn * (all_texts[:rank] @ turn)) / max(all_texts[rank, 0], 1))
+    return (weighted @ turn).astype(np.float32), usual
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -230,7 +242,6 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def match_block(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     """Matches of one block of items in all ``docs`` (``doc_id, text``)."""
-    spark = docs.sparkSession
     texts = docs.select("text")
     own = [word_hashes(t) for _, t in items]
     wholes, answers = [Sequence(w) for w in own], [Sequence(answer_words(t)) for _, t in items]
@@ -240,9 +251,7 @@ def match_block(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     common = [i for i, w in enumerate(own) if telling[vocabulary.find(np.unique(w))[1]].mean() < TELLING]
     vocabulary = Vocabulary(vocabulary.hashes[telling])
     idf = np.log((counts[-1] + 2) / (counts[:-1][telling] + 1))
-    some = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(FIT_DOCS)
-    passages = docs.join(F.broadcast(some), "doc_id").select("text").unionByName(spark.createDataFrame([(t,) for _, t in items], "text string"))
-    vectors, usual = latent_space(saved(passages.repartition(FIT_TASKS), "fitted-passages"), vocabulary, idf)
+    vectors, usual = latent_space(texts, pa.array([t for _, t in items]), vocabulary, idf)
     sums = np.stack([vectors[vocabulary.find(w)[1]].sum(axis=0) for w in own])
     wanted = _unit(sums).T.copy()
     # cosine of an item with a window that holds it among words of usual weight; an item of common words stands out less

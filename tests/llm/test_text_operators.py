@@ -124,6 +124,18 @@ def test_most_leaks_are_found_with_three_of_ten_words_changed(spark):
     assert all(doc == item for doc, item in found) and len(found) >= 54
 
 
+def test_every_document_shapes_the_latent_space(spark):
+    items = [prose(40) for _ in range(5)]
+    texts = [f"{prose(20)} {item} {prose(20)}" for item in items] + [prose(30) for _ in range(2500)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    cosines = []
+    for shift in (0, 10_000):  # were it fitted on some documents only, it would depend on which they are
+        found = find_leaks(frame(spark, [(i + shift, t) for i, t in enumerate(texts)]), benchmark).collect()
+        assert sorted((r["doc_id"] - shift, r["item_id"]) for r in found) == [(i, i) for i in range(5)]
+        cosines.append([r["cosine"] for r in sorted(found)])
+    np.testing.assert_allclose(*cosines, atol=1e-4)
+
+
 def test_an_item_that_most_documents_hold_is_found_in_all(spark):
     item = prose(40)
     rows = [(i, f"{prose(60)} {item} {prose(30)}") for i in range(20)] + [(100 + i, prose(100)) for i in range(5)]
