@@ -11,7 +11,8 @@ a group that holds at least three quarters of its tokens.
 3. The matrix of these groups shows which of them other groups overlap enough.
    Only those are opened: their documents join on their rarest shared tokens.
    One document of each class found so far goes first. The others then meet only
-   documents of classes that are still apart.
+   documents of classes that are still apart, and classes are compared as wholes
+   before their documents are.
 
 Each bound is necessary for a link, so none is lost. Documents with equal
 token sets count once until the end. Null and empty texts have no tokens and
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squall.config import read_table
@@ -251,21 +252,45 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return some.mapInArrow(run, "rep long, tokens array<long>")
 
 
+def class_meetings(shorter: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """``token, class, class2``: where a document of ``shorter`` may link with one of another class in ``prefixes``.
+
+    Each class counts once per token, however many of its documents hold it.
+    """
+    span = [f(c).alias(f"{c}_{f.__name__}") for f, c in ((F.min, "n"), (F.max, "n"), (F.max, "reach"), (F.min, "unit"), (F.max, "unit"))]
+    one, other = (side.groupBy("token", "class").agg(*span) for side in (shorter, prefixes))
+    other = other.select("token", *[F.col(c).alias(f"{c}2") for c in other.columns[1:]])
+    sizes = "n_min <= n_max2 and 3 * n_min2 <= reach_max and 3 * n_min <= reach_max2"
+    apart = "class <> class2 and least(unit_min, unit_min2) < greatest(unit_max, unit_max2)"
+    return one.join(other, "token").where(f"{sizes} and {apart}").select("token", "class", "class2")
+
+
+def possible_pairs(prefixes: DataFrame) -> DataFrame:
+    """``rep, rep2`` of different units and classes that share a token and may link.
+
+    ``prefixes`` holds ``rep, unit, class, n, token, reach``: by the tokens from
+    this one on, a document links with others of at most ``reach / 3`` tokens.
+    """
+    shorter = prefixes.where("reach >= 3 * n")  # of a pair's documents, the one with fewer tokens reaches its own size
+    other = prefixes.select("token", *[F.col(c).alias(f"{c}2") for c in ("rep", "unit", "class", "n", "reach")])
+    both = class_meetings(shorter, prefixes).join(shorter, ["token", "class"]).join(other, ["token", "class2"])
+    could = both.where("unit <> unit2 and n <= n2 and 3 * n2 <= reach and 3 * n <= reach2")
+    return could.select(F.least("rep", "rep2").alias("rep"), F.greatest("rep", "rep2").alias("rep2")).distinct()
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """Edges ``a, b`` between documents of different units and classes in ``sets`` (``rep, unit, class, n, tokens``)."""
-    held = saved(sets.select("rep", "unit", "class", "n", F.explode("tokens").alias("token")), "open-tokens")
-    apart = (F.min("unit") < F.max("unit")) & (F.min("class") < F.max("class"))
-    spread = held.groupBy("token").agg(F.count("*").alias("holders"), apart.alias("apart")).where("apart")
-    ranked = held.join(spread.select("token", "holders"), "token")
+    held = sets.select("rep", "unit", "class", "n", F.explode("tokens").alias("token"))
+    same = Window.partitionBy("token")
+    apart = (F.min("unit").over(same) < F.max("unit").over(same)) & (F.min("class").over(same) < F.max("class").over(same))
+    ranked = held.withColumns({"holders": F.count("*").over(same), "apart": apart}).where("apart")
     order = F.array_sort(F.collect_list(F.struct("holders", "token")))
     lists = ranked.groupBy("rep", "unit", "class", "n").agg(order.alias("shared")).where("4 * size(shared) >= 3 * n")
     # the tokens that nothing apart holds come first in the order, so they use up part of what a link may miss
-    rest = (F.size("shared") - F.col("i")).alias("rest")
+    reach = (7 * (F.size("shared") - F.col("i")) - 3 * F.col("n")).alias("reach")
     first = F.slice("shared.token", F.lit(1), F.size("shared") - F.ceil(F.col("n") * 3 / 4).cast("int") + 1)
-    prefix = saved(lists.select("rep", "unit", "class", "n", "shared", F.posexplode(first).alias("i", "token")).select("rep", "unit", "class", "n", "token", rest), "prefixes")
-    other = prefix.select("token", *[F.col(c).alias(f"{c}2") for c in ("rep", "unit", "class", "n", "rest")])
-    could = (F.col("rep") < F.col("rep2")) & (F.col("unit") != F.col("unit2")) & (F.col("class") != F.col("class2")) & (7 * F.least("rest", "rest2") >= 3 * (F.col("n") + F.col("n2")))
-    pairs = prefix.join(other, "token").where(could).select("rep", "rep2").distinct()
+    prefixes = lists.select("rep", "unit", "class", "n", "shared", F.posexplode(first).alias("i", "token")).select("rep", "unit", "class", "n", "token", reach)
+    pairs = possible_pairs(saved(prefixes, "prefixes"))
     texts = sets.select("rep", "n", "tokens")
     tested = pairs.join(texts, "rep").join(texts.toDF("rep2", "n2", "tokens2"), "rep2")
     return tested.where(7 * F.size(F.array_intersect("tokens", "tokens2")) >= 3 * (F.col("n") + F.col("n2"))).select(F.col("rep").alias("a"), F.col("rep2").alias("b"))

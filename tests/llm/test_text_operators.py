@@ -16,7 +16,7 @@ from squall.llm.fingerprints import fingerprint, likeness
 from squall.llm.licenses import outermost, scan_licenses, signature_rules
 from squall.llm.line_dedup import remove_repeated_passages
 from squall.llm.sharding import exchange_matrix, hypergeometric, shuffle_into_shards
-from squall.llm.shingle_join import near_duplicate_classes
+from squall.llm.shingle_join import class_meetings, near_duplicate_classes, possible_pairs
 from squall.llm.tokenizing import encode_texts
 from squall.llm.toxicity import fit
 from squall.llm.url_screen import CRAWL_RULES, screen_pages, spam_urls
@@ -93,6 +93,18 @@ def test_repeated_passages_go_to_their_last_line(spark):
     assert got == {1: (text, 0), 2: ("", 166), 3: ("new words ", 166)}
 
 
+def test_possible_pairs_equal_all_pairs_and_a_family_counts_once(spark):
+    rng = random.Random(4)
+    schema = "rep long, unit long, class long, n long, token long, reach long"
+    docs = [(rep, rng.randrange(4), rng.randrange(9), rng.randint(8, 14)) for rep in range(60)]
+    rows = [(*d, token, rng.randint(2 * d[3], 4 * d[3])) for d in docs for token in rng.sample(range(12), 3)]
+    wanted = {(a[0], b[0]) for a in rows for b in rows if a[0] < b[0] and a[4] == b[4] and a[1] != b[1] and a[2] != b[2] and 3 * b[3] <= a[5] and 3 * a[3] <= b[5]}
+    got = [(r["rep"], r["rep2"]) for r in possible_pairs(spark.createDataFrame(rows, schema)).collect()]
+    assert wanted and sorted(got) == sorted(wanted)
+    family = spark.createDataFrame([(i, i % 5, 1, 10, 7, 40) for i in range(1000)] + [(1000, 9, 2, 10, 7, 40)], schema)
+    assert class_meetings(family, family).count() == 2
+
+
 def test_passages_that_begin_and_end_inside_sentences_go(spark):
     passage = prose(70).replace(".", "")
     rows = [(1, f"one {passage} two."), (2, f"{prose(40)} three {passage} four {prose(40)}")]
