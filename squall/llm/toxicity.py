@@ -6,23 +6,26 @@ people with the name swapped for another of its kind, and is penalised for
 every change of score between the two. A neutral mention of a group therefore
 earns no weight of its own, while insults keep theirs.
 
-The model is fitted on a bounded sample of labelled rows (``per_class`` of
-each label); every text is scored whole. Null and empty texts get the model's
-base score. Rows without a label, or with a null id, never train.
+The model is fitted on all labelled rows, where they lie: tasks count features
+and add up the slope of the loss, and only these sums meet. Every text is scored
+whole. Null and empty texts get the model's base score. Rows without a label, or
+with a null id, never train.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from squall.config import read_table
+from squall.llm.storage import saved, small
 from squall.llm.words import ALNUM, chunks, mix, span_hashes, split
 
 # Names of groups of people; within a line each can stand for any other.
@@ -37,10 +40,12 @@ IDENTITY_TERMS = (
 )
 _FOLLOWING = {a: b for kind in IDENTITY_TERMS for a, b in zip(kind, kind[1:] + kind[:1], strict=True)}
 BEGINNINGS = (4, 5, 6)  # bytes
-PER_CLASS = 6_000
 MAX_FEATURES = 1_024
 LEAST_GAIN = 11  # of one degree of freedom: chance passes it once in about a thousand features
-SHRINK = np.float32(1e-3)
+SHRINK = 1e-3
+SWAP_PENALTY = 4.0
+ROWS = 1_000  # whose features a task holds at once
+ROUNDS = 100  # at most; each reads the features of all labelled texts once
 CUTOFF = 0.7
 
 
@@ -74,103 +79,191 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
     def _sums(self, rows: np.ndarray, found: np.ndarray, n: int) -> np.ndarray:
-        if not len(self.features):
-            return np.zeros(n)
-        at = np.minimum(np.searchsorted(self.features, found), len(self.features) - 1)
-        hit = self.features[at] == found
-        once = np.unique(rows[hit] * len(self.features) + at[hit])  # a repeated word counts once
-        return np.bincount(once // len(self.features), self.weights[once % len(self.features)], n)
+        held, at = _held(rows, found, self.features)
+        return np.bincount(held, self.weights[at], n) if len(at) else np.zeros(n)
 
 
-def _holders(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(row, feature) pairs of all texts, each once, chunk by chunk."""
-    for first, _, data, offsets in chunks(pa.array(texts, pa.string()), 1 << 20):
-        rows, found = text_features(data, offsets)
-        once = np.unique(found ^ mix(rows.astype(np.uint64) + np.uint64(1)), return_index=True)[1]
-        yield rows[once] + first, found[once]
+def _held(rows: np.ndarray, found: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, place in ``features``) of the known features, in order; a repeated one counts once."""
+    if not len(features):
+        return rows[:0], rows[:0]
+    at = np.minimum(np.searchsorted(features, found), len(features) - 1)
+    hit = features[at] == found
+    once = np.unique(rows[hit] * len(features) + at[hit])
+    return once // len(features), once % len(features)
 
 
-def fit(texts: list[str], labels: np.ndarray, swap_penalty: float = 4.0, rounds: int = 400) -> Model:
-    """Logistic regression on the features that tell the labels apart best.
+def _count_holders(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """How many texts of a batch (``text, toxic``), and how many toxic ones, hold each feature, chunk by chunk."""
+    toxic = batch.column(1).to_numpy(zero_copy_only=False)
+    for first, _, data, offsets in chunks(batch.column(0), 1 << 20):
+        rows, found = text_features(data, offsets)
+        once = np.unique(found ^ mix(rows.astype(np.uint64) + np.uint64(1)), return_index=True)[1]
+        names, at, holders = np.unique(found[once], return_inverse=True, return_counts=True)
+        among_toxic = np.bincount(at, toxic[rows[once] + first], len(names)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(among_toxic), pa.array(holders)], ["feature", "among_toxic", "holders"])
+
+
+def _gain(among_toxic, holders, share: float):
+    """How far the toxic share among a feature's holders is from chance, for arrays and columns alike."""
+    return (among_toxic - holders * share) ** 2 / (holders * (share * (1 - share)) + 1)
+
+
+def _by_hash(counts: pa.Table) -> pa.Table:
+    return counts.take(np.argsort(counts.column("feature").to_numpy().view(np.uint64)))
+
+
+def _feature_lists(texts: pa.Array, features: np.ndarray) -> pa.Array:
+    """Places in ``features`` of what each text holds."""
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for first, stop, data, offsets in chunks(texts, 1 << 20):
+        rows, at = _held(*text_features(data, offsets), features)
+        cuts = np.searchsorted(rows, np.arange(stop - first + 1)).astype(np.int32)
+        parts.append(pa.ListArray.from_arrays(cuts, pa.array(at.astype(np.int32))))
+    return pa.concat_arrays(parts)
+
+
+def _examples(batch: pa.RecordBatch, features: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What training needs of a batch (``text, toxic``): features before and after the swap of identity terms, chunk by chunk."""
+    for first, stop, _, _ in chunks(batch.column(0), 1 << 20):
+        column, toxic = (c.slice(first, stop - first) for c in batch.columns)
+        texts = column.to_pylist()
+        swapped = [swap_identities(t) for t in texts]
+        names_group = [s != " ".join(t.split()) for s, t in zip(swapped, texts, strict=True)]
+        after = pa.array([s if named else "" for s, named in zip(swapped, names_group, strict=True)], pa.string())
+        yield pa.RecordBatch.from_arrays([toxic, _feature_lists(column, features), pa.array(names_group), _feature_lists(after, features)], ["toxic", "held", "names_group", "swapped"])
+
+
+def _loss_parts(batch: pa.RecordBatch, at: np.ndarray, share: float) -> np.ndarray:
+    """Two rows of sums over examples: their loss and its slope by base and weights; the loss of swaps, their number and the slope by weights."""
+    toxic, held, names_group, swapped = batch.columns
+    toxic, named, n, size = toxic.to_numpy(zero_copy_only=False), names_group.to_numpy(zero_copy_only=False), len(batch), len(at) - 1
+    (row, place), (row_after, place_after) = ((pc.list_parent_indices(c).to_numpy(), c.flatten().to_numpy()) for c in (held, swapped))
+    score = np.bincount(row, at[1 + place], n)
+    change = np.where(named, score - np.bincount(row_after, at[1 + place_after], n), 0)
+    score += at[0]
+    weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share))
+    error = weight * (1 / (1 + np.exp(-np.clip(score, -500, 500))) - toxic)
+    return np.array([
+        [weight @ (np.logaddexp(0, score) - toxic * score), error.sum(), *np.bincount(place, error[row], size)],
+        [change @ change / 2, named.sum(), *(np.bincount(place, change[row], size) - np.bincount(place_after, change[row_after], size))],
+    ])
+
+
+def _lowest(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Where a convex ``loss``, given with its slope, is least, by limited-memory BFGS; ``scale`` is a first guess of the inverse curvature."""
+    value, slope = loss(at)
+    steps: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(ROUNDS):
+        way, shares = slope, []
+        for moved, turned in reversed(steps):
+            shares.append(moved @ way / (moved @ turned))
+            way = way - shares[-1] * turned
+        way = way * scale
+        for (moved, turned), part in zip(steps, reversed(shares), strict=True):
+            way = way + (part - turned @ way / (moved @ turned)) * moved
+        length = 1.0
+        while (found := loss(at - length * way))[0] > value - 1e-4 * length * (way @ slope) and length > 1e-6:
+            length /= 2
+        if found[0] >= value:
+            break
+        moved, turned = -length * way, found[1] - slope
+        steps = [*steps[-19:], (moved, turned)] if moved @ turned > 0 else steps
+        done = value - found[0] < 1e-5 * value
+        at, (value, slope) = at + moved, found
+        if done:
+            break
+    return at
+
+
+def _constant(n: int, n_toxic: int) -> Model:
+    """The model of labels that nothing tells apart."""
+    rate = n_toxic / n if 0 < n_toxic < n else (n_toxic + 1) / (n + 2)
+    return Model(np.zeros(0, np.uint64), np.zeros(0), float(np.log(rate / (1 - rate))))
+
+
+def _descend(counts: pa.Table, n: int, n_toxic: int, total: Callable[[np.ndarray], np.ndarray], swap_penalty: float) -> Model:
+    """Weights of the features in ``counts``; ``total`` adds up ``_loss_parts`` of all examples."""
+    share = n_toxic / n
+    among_toxic, holders = (counts.column(c).to_numpy() for c in ("among_toxic", "holders"))
+
+    def loss(at: np.ndarray) -> tuple[float, np.ndarray]:
+        own, swaps = total(at)
+        penalty = swap_penalty / max(swaps[1], 1)
+        slope = own[1:] / n
+        slope[1:] += penalty * swaps[2:] + SHRINK * at[1:]
+        return own[0] / n + penalty * swaps[0] + SHRINK * (at[1:] @ at[1:]) / 2, slope
+
+    curvature = (among_toxic / share + (holders - among_toxic) / (1 - share)) / (8 * n) + SHRINK
+    at = _lowest(loss, np.zeros(len(counts) + 1), 1 / np.append(0.25, curvature))
+    return Model(counts.column("feature").to_numpy().view(np.uint64), at[1:], float(at[0]))
+
+
+def fit(texts: list[str], labels: np.ndarray, swap_penalty: float = SWAP_PENALTY) -> Model:
+    """Logistic regression on the features that tell the labels apart best, for texts in memory.
 
     ``swap_penalty`` weighs the squared change of a text's log-odds when its
     identity terms are swapped.
     """
-    labels = np.asarray(labels, float)
-    if not len(texts) or labels.min() == labels.max():  # nothing to tell apart
-        rate = (labels.sum() + 1) / (len(labels) + 2)
-        return Model(np.zeros(0, np.uint64), np.zeros(0), float(np.log(rate / (1 - rate))))
-    share = labels.mean()
-
-    def gain(toxic: np.ndarray, holders: np.ndarray) -> np.ndarray:
-        """How far the toxic share among a feature's holders is from chance; 0 if that can be luck."""
-        found = (toxic - share * holders) ** 2 / (holders * share * (1 - share) + 1)
-        return np.where(found >= LEAST_GAIN, found, 0)
-
-    # first by coarse groups of features, whose counts have a fixed size, then exactly within the best groups
-    toxic, holders = np.zeros(1 << 20), np.zeros(1 << 20)
-    for rows, found in _holders(texts):
-        toxic += np.bincount(found >> np.uint64(44), labels[rows], 1 << 20)
-        holders += np.bincount(found >> np.uint64(44), None, 1 << 20)
-    groups = gain(toxic, holders)
-    best = groups >= max(np.partition(groups, -8 * MAX_FEATURES)[-8 * MAX_FEATURES], 1e-9)
-    parts = [(rows[keep], found[keep]) for rows, found in _holders(texts) for keep in [best[found >> np.uint64(44)]]]
-    rows, found = (np.concatenate(c) for c in zip(*parts, strict=True))
-    names, at, holders = np.unique(found, return_inverse=True, return_counts=True)
-    gains = gain(np.bincount(at, labels[rows], len(names)), holders)
-    best = np.sort(np.argsort(-gains, kind="stable")[: min(MAX_FEATURES, int((gains > 0).sum()))])
-    features = names[best]
-
-    def matrix(some: list[str]) -> np.ndarray:
-        x = np.zeros((len(some), len(features)), np.float32)
-        for a, _, data, offsets in chunks(pa.array(some, pa.string())):
-            r, f = text_features(data, offsets)
-            i = np.minimum(np.searchsorted(features, f), len(features) - 1)
-            x[a + r[features[i] == f], i[features[i] == f]] = 1
-        return x
-
-    if not len(features):
-        return Model(features, np.zeros(0), float(np.log(share / (1 - share))))
-    x = matrix(texts)
-    swapped = [(i, s) for i, t in enumerate(texts) if (s := swap_identities(t)) != " ".join(t.split())]
-    change = x[[i for i, _ in swapped]] - matrix([s for _, s in swapped])
-    weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
-    labels, weight = labels.astype(np.float32), weight.astype(np.float32)
-    w, base = np.zeros(len(features), np.float32), np.float32(0)
-    speed, speed_base = np.full(len(features), 1e-8, np.float32), 1e-8
-    for _ in range(rounds):
-        error = weight * (1 / (1 + np.exp(-(x @ w + base))) - labels)
-        slope = error @ x + SHRINK * w
-        if len(change):
-            slope += swap_penalty * ((change @ w) @ change) / len(change)
-        speed += slope**2
-        speed_base += error.sum() ** 2
-        w -= 0.3 * slope / np.sqrt(speed)
-        base -= 0.3 * error.sum() / np.sqrt(speed_base)
-    return Model(features, w, float(base))
-
-
-def fit_on_labels(docs: DataFrame, labels: DataFrame, usable: Column | None = None, per_class: int = PER_CLASS) -> Model:
-    """Fit on at most ``per_class`` labelled rows of each label, those first in a hash order of ids.
+    n, n_toxic = len(texts), int(np.sum(labels))
+    if not 0 < n_toxic < n:
+        return _constant(n, n_toxic)
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(np.asarray(labels, np.int32))], ["text", "toxic"])
+    counts = pa.Table.from_batches(_count_holders(batch)).group_by("feature").aggregate([("among_toxic", "sum"), ("holders", "sum")])
+    counts = counts.rename_columns(["feature", "among_toxic", "holders"])
+    gains = _gain(counts.column("among_toxic").to_numpy(), counts.column("holders").to_numpy(), n_toxic / n)
+    best = np.argsort(-gains, kind="stable")[: min(MAX_FEATURES, int((gains >= LEAST_GAIN).sum()))]
+    counts = _by_hash(counts.take(best))
+    if not len(counts):
+        return _constant(n, n_toxic)
+    examples = list(_examples(batch, counts.column("feature").to_numpy().view(np.uint64)))
+    return _descend(counts, n, n_toxic, lambda at: sum(_loss_parts(e, at, n_toxic / n) for e in examples), swap_penalty)
+
+
+def fit_on_labels(docs: DataFrame, labels: DataFrame, usable: Column | None = None, swap_penalty: float = SWAP_PENALTY) -> Model:
+    """The model of ``fit`` for all labelled rows of ``docs``.
 
     ``usable`` tells by ``doc_id`` which labels may be learnt from.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)")
-    known = (known if usable is None else known.where(usable)).select("doc_id", "toxic").distinct()
-    order = F.xxhash64("doc_id")
-    chosen = known.where("toxic = 1").orderBy(order).limit(per_class).unionByName(known.where("toxic = 0").orderBy(order).limit(per_class))
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
+    known = (known if usable is None else known.where(usable)).select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(small(saved(known, "known-labels")), "doc_id")
+    rows = saved(rows.select("text", "toxic"), "labelled-texts")
+    n, n_toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < n_toxic < n:
+        return _constant(n, n_toxic)
+    share = n_toxic / n
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _count_holders(batch)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = pa.Table.from_batches(batches).sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
-        model = fit(found.column("text").to_pylist(), found.column("toxic").to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in (model.features, model.weights.astype(float))] + [pa.array([model.base])], ["features", "weights", "base"])
-
-    if rows.isEmpty():
-        return fit([], np.zeros(0))
-    # the sample has a fixed size, so one task fits the model; the driver only passes it on
-    done = rows.repartition(1).mapInArrow(run, "features binary, weights binary, base double").first()
-    return Model(np.frombuffer(done["features"], np.uint64), np.frombuffer(done["weights"]), done["base"])
+    held = rows.mapInArrow(count, "feature long, among_toxic long, holders long").groupBy("feature")
+    held = held.agg(F.sum("among_toxic").alias("among_toxic"), F.sum("holders").alias("holders"))
+    gain = _gain(F.col("among_toxic"), F.col("holders"), share)
+    counts = _by_hash(held.where(gain >= LEAST_GAIN).orderBy(gain.desc(), "feature").limit(MAX_FEATURES).toArrow())
+    if not len(counts):
+        return _constant(n, n_toxic)
+    features = counts.column("feature").to_numpy().view(np.uint64)
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _examples(batch, features)
+
+    examples = saved(rows.mapInArrow(prepare, "toxic int, held array<int>, names_group boolean, swapped array<int>"), "training-examples")
+    examples = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)  # each task hands on one sum
+
+    def total(at: np.ndarray) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = np.zeros((2, len(at) + 1))
+            for batch in batches:
+                for first in range(0, len(batch), ROWS):
+                    part += _loss_parts(batch.slice(first, ROWS), at, share)
+            yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary())], ["part"])
+
+        return sum(np.frombuffer(r["part"]) for r in examples.mapInArrow(run, "part binary").collect()).reshape(2, -1)
+
+    return _descend(counts, n, n_toxic, total, swap_penalty)
 
 
 def score_texts(df: DataFrame, model: Model, keep: list[str], text_col: str = "text") -> DataFrame:

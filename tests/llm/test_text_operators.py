@@ -18,7 +18,7 @@ from squall.llm.line_dedup import remove_repeated_passages
 from squall.llm.sharding import exchange_matrix, hypergeometric, shuffle_into_shards
 from squall.llm.shingle_join import class_meetings, near_duplicate_classes, possible_pairs
 from squall.llm.tokenizing import encode_texts
-from squall.llm.toxicity import fit
+from squall.llm.toxicity import fit, fit_on_labels
 from squall.llm.url_screen import CRAWL_RULES, screen_pages, spam_urls
 
 RNG = random.Random(3)
@@ -248,3 +248,18 @@ def test_the_swap_penalty_evens_out_scores_of_group_mentions():
         assert scores[2] > 0.7 and scores[3] == scores[4]
         change.append(abs(scores[0] - scores[1]))
     assert change[1] < change[0] / 2
+
+
+def test_every_labelled_text_shapes_the_toxicity_model(spark):
+    import pyarrow as pa
+
+    # made-up labelled texts; an insult stands in most toxic ones and in a few others
+    texts = [" ".join(RNG.choices(WORDS[:60], k=3)) + (" idiot" if i % 9 == 0 or i % 50 == 1 else "") for i in range(9000)]
+    toxic = [int(i % 9 == 0 or i % 11 == 0) for i in range(9000)]
+    asked = pa.array(["you idiot", *WORDS[:60], None])
+    whole = fit(texts, np.array(toxic)).score(asked)
+    assert whole[0] > 0.7
+    for shift in (0, 10_000):  # were it fitted on some texts only, it would depend on which they are
+        docs = frame(spark, [(i + shift, t) for i, t in enumerate(texts)])
+        labels = spark.createDataFrame([(i + shift, t) for i, t in enumerate(toxic)], "doc_id long, toxic int")
+        np.testing.assert_allclose(fit_on_labels(docs, labels).score(asked), whole, atol=1e-6)
