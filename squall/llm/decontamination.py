@@ -157,26 +157,49 @@ def document_counts(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return out
 
 
-def window_sums(words: np.ndarray, first: np.ndarray, vocabulary: Vocabulary, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end word of every window, and the sum of its words' vectors.
+class Windows:
+    """Windows over the texts of a chunk, as a sparse matrix of windows by known words.
 
-    A window is two neighbouring blocks of ``STRIDE`` words, so each word is added once.
+    A window is two neighbouring blocks of ``STRIDE`` words, so each word is
+    added once.
     """
-    blocks = -(-np.diff(first) // STRIDE)
-    row_of = np.repeat(np.arange(len(blocks)), blocks)
-    of_row = np.cumsum(blocks) - blocks
-    starts = first[row_of] + STRIDE * (np.arange(len(row_of)) - of_row[row_of])
-    at, number = vocabulary.find(words)
-    cuts = np.searchsorted(at, starts)
-    sums = np.zeros((len(starts) + 1, vectors.shape[1]), np.float32)
-    held = np.diff(np.append(cuts, len(at)))
-    for i in range(held.max(initial=0)):  # the i-th known word of every block at once
-        block = np.flatnonzero(held > i)
-        sums[block] += vectors[number[cuts[block] + i]]
-    last = np.append(row_of[1:] != row_of[:-1], True)[: len(row_of)]
-    pairs = sums[:-1] + np.where(last[:, None], 0, sums[1:])
-    keep = ~last | (blocks[row_of] == 1)
-    return starts[keep], np.minimum(starts[keep] + WINDOW, first[row_of[keep] + 1]), pairs[keep]
+
+    def __init__(self, words: np.ndarray, first: np.ndarray, vocabulary: Vocabulary):
+        blocks = -(-np.diff(first) // STRIDE)
+        row_of = np.repeat(np.arange(len(blocks)), blocks)
+        of_row = np.cumsum(blocks) - blocks
+        starts = first[row_of] + STRIDE * (np.arange(len(row_of)) - of_row[row_of])
+        at, self.number = vocabulary.find(words)
+        self.block = np.searchsorted(starts, at, "right") - 1
+        self.blocks = len(starts) + 1  # the last one is empty: it follows the only block of a short text
+        last = np.append(row_of[1:] != row_of[:-1], True)[: len(row_of)]
+        self.lead = np.flatnonzero(~last | (blocks[row_of] == 1))
+        self.follow = np.where(last[self.lead], len(starts), self.lead + 1)
+        self.starts = starts[self.lead]
+        self.ends = np.minimum(self.starts + WINDOW, first[row_of[self.lead] + 1])
+
+    def sums(self, vectors: np.ndarray) -> np.ndarray:
+        """The sum of the vectors of every window's words."""
+        held = np.bincount(self.block, minlength=self.blocks)
+        begin = np.cumsum(held) - held
+        out = np.zeros((self.blocks, vectors.shape[1]), np.float32)
+        for i in range(held.max(initial=0)):  # the i-th known word of every block at once
+            block = np.flatnonzero(held > i)
+            out[block] += vectors.take(self.number[begin[block] + i], axis=0)
+        return out.take(self.lead, axis=0) + out.take(self.follow, axis=0)
+
+    def word_sums(self, sums: np.ndarray, n: int) -> np.ndarray:
+        """For each of ``n`` words, the sum of ``sums`` over the windows that hold it, once for each place.
+
+        One column at a time fits the processor's cache, where all columns do not.
+        """
+        around = np.zeros((self.blocks, sums.shape[1]), np.float32)
+        around[self.lead] = sums
+        around[self.follow] += sums
+        out = np.empty((sums.shape[1], n))
+        for i, of_block in enumerate(np.ascontiguousarray(around.T, float)):
+            out[i] = np.bincount(self.number, of_block.take(self.block), n)
+        return out.T
 
 
 def latent_space(texts: DataFrame, items: pa.Array, vocabulary: Vocabulary, idf: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, float]:
@@ -204,16 +227,9 @@ def latent_space(texts: DataFrame, items: pa.Array, vocabulary: Vocabulary, idf:
         out = np.zeros((n + 1, rank))
         start = (idf[:, None] * np.random.default_rng(11).standard_normal((n, rank))).astype(np.float32)
         for _, words, first in _chunk_words(column):
-            starts, ends, sums = window_sums(words, first, vocabulary, start)
-            out[n] += len(sums)
-            at, number = vocabulary.find(words)
-            for shift in range(WINDOW // STRIDE):  # a word lies in as many windows
-                window = np.searchsorted(starts, at, "right") - 1 - shift
-                inside = (window >= 0) & (ends[window] > at) & (starts[window] <= at)
-                order = np.argsort(number[inside], kind="stable")
-                words_in, begin = np.unique(number[inside][order], return_index=True)
-                if len(words_in):
-                    out[words_in] += np.add.reduceat(sums[window[inside][order]], begin)
+            windows = Windows(words, first, vocabulary)
+            out[:n] += windows.word_sums(windows.sums(start), n)
+            out[n] += len(windows.starts)
         out[:n] *= idf[:, None]
         return out
 
@@ -223,7 +239,7 @@ def latent_space(texts: DataFrame, items: pa.Array, vocabulary: Vocabulary, idf:
     def gram(column: pa.Array) -> np.ndarray:
         out = np.zeros((rank + 1, rank))
         for _, words, first in _chunk_words(column):
-            sums = window_sums(words, first, vocabulary, weighted)[2]
+            sums = Windows(words, first, vocabulary).sums(weighted)
             out[:rank] += sums.T @ sums
             out[rank] += len(sums)
         return out
@@ -272,8 +288,9 @@ def match_block(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, words, first in _chunk_words(batch.column(1)):
-                starts, ends, sums = window_sums(words, first, vocabulary, vectors)
-                cosines = _unit(sums) @ wanted
+                windows = Windows(words, first, vocabulary)
+                starts, ends = windows.starts, windows.ends
+                cosines = _unit(windows.sums(vectors)) @ wanted
                 candidates = cosines >= near
                 docs_of = np.searchsorted(first, starts, "right") - 1
                 for item in common:
@@ -282,7 +299,7 @@ def match_block(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
                     around = held[np.minimum(first[docs_of + 1], ends + reach)] - held[np.maximum(first[docs_of], starts - reach)]
                     candidates[:, item] = around >= PARAPHRASE * reach
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for window, item in zip(*np.nonzero(candidates), strict=True):
+                for window, item in zip(*np.divmod(np.flatnonzero(candidates), len(ids)), strict=True):
                     doc = int(docs_of[window])
                     reach = wholes[item].length  # an item may begin before the window or end after it
                     found = decide(words[max(first[doc], starts[window] - reach) : min(first[doc + 1], ends[window] + reach)], item)

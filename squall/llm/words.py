@@ -79,13 +79,14 @@ class Words:
 
 def split(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
     """Maximal runs of ``in_word`` bytes; a run never crosses a row."""
-    inside = in_word[data]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[offsets] = True
-    before = np.concatenate(([False], inside[:-1])) if len(data) else inside
-    after = np.concatenate((inside[1:], [False])) if len(data) else inside
-    starts = np.flatnonzero(inside & (~before | cut[:-1]))
-    ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = in_word.take(data)
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    met = np.unique(offsets)  # where a run goes on in the next row, it ends and begins anew
+    met = np.repeat(met[inside[met] & inside[met + 1]], 2)
+    if len(met):
+        edges = np.insert(edges, np.searchsorted(edges, met), met)
+    starts, ends = edges[::2].copy(), edges[1::2].copy()
     return Words(starts, ends, np.searchsorted(starts, offsets))
 
 
@@ -98,4 +99,4 @@ def content_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
     """Content hash of each byte span, by default with A-Z as lower case."""
-    return content_hashes((_CODES[LOWER] if fold_case else _CODES)[data], starts, ends)
+    return content_hashes((_CODES[LOWER] if fold_case else _CODES).take(data), starts, ends)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
-from itertools import combinations
+import tracemalloc
+from itertools import combinations, pairwise
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from squall.llm.chat import conversation_paths, format_paths, loss_texts, read_turns
-from squall.llm.decontamination import find_leaks
+from squall.llm.decontamination import Vocabulary, Windows, find_leaks
 from squall.llm.fingerprints import fingerprint, likeness
 from squall.llm.licenses import outermost, scan_licenses, signature_rules
 from squall.llm.line_dedup import remove_repeated_passages
@@ -20,6 +21,7 @@ from squall.llm.shingle_join import class_meetings, near_duplicate_classes, poss
 from squall.llm.tokenizing import encode_texts
 from squall.llm.toxicity import fit, fit_on_labels
 from squall.llm.url_screen import CRAWL_RULES, screen_pages, spam_urls
+from squall.llm.words import ALNUM, split
 
 RNG = random.Random(3)
 WORDS = ["".join(RNG.choice("abcdefghijklmno") for _ in range(RNG.randint(2, 7))) for _ in range(900)]
@@ -148,6 +150,35 @@ def test_every_document_shapes_the_latent_space(spark):
     np.testing.assert_allclose(*cosines, atol=1e-4)
 
 
+def test_window_sums_match_a_dense_matrix_without_a_vector_for_each_word():
+    rng = np.random.default_rng(5)
+    sizes = [0, 1, 24, 25, 0, 48, 49, 7000]
+    first = np.cumsum([0, *sizes])
+    vocabulary = Vocabulary(np.unique(rng.integers(0, 1 << 63, 30, np.uint64)))
+    words = np.append(vocabulary.hashes, rng.integers(0, 1 << 63, 10, np.uint64))[rng.integers(0, 40, first[-1])]
+    windows = Windows(words, first, vocabulary)
+    spans = [(a + s, min(a + s + 48, b)) for a, b in pairwise(first.tolist()) for s in range(0, max(b - a - 24, min(b - a, 1)), 24)]
+    assert list(zip(windows.starts.tolist(), windows.ends.tolist(), strict=True)) == spans
+    held = np.array([[np.count_nonzero(words[a:b] == h) for h in vocabulary.hashes] for a, b in spans])
+    vectors = rng.standard_normal((len(vocabulary.hashes), 64)).astype(np.float32)
+    sums = windows.sums(vectors)
+    np.testing.assert_allclose(sums, held @ vectors, atol=1e-4)
+    tracemalloc.start()
+    back = windows.word_sums(sums, len(vocabulary.hashes))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(back, held.T @ sums, atol=1e-2)
+    assert 4 * peak < len(words) * vectors[0].nbytes
+
+
+def test_words_end_at_the_edges_of_rows():
+    texts = ["ab", "", "c d", "e", "", " f", "g ", "é"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    words = split(data, np.cumsum([0, *(len(t.encode()) for t in texts)]), ALNUM)
+    assert [bytes(data[a:b]).decode() for a, b in zip(words.starts, words.ends, strict=True)] == ["ab", "c", "d", "e", "f", "g", "é"]
+    assert words.first.tolist() == [0, 1, 1, 3, 4, 4, 5, 6, 7]
+
+
 def test_an_item_that_most_documents_hold_is_found_in_all(spark):
     item = prose(40)
     rows = [(i, f"{prose(60)} {item} {prose(30)}") for i in range(20)] + [(100 + i, prose(100)) for i in range(5)]
