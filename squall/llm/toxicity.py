@@ -141,7 +141,7 @@ def _loss_parts(batch: pa.RecordBatch, at: np.ndarray, share: float) -> np.ndarr
     (row, place), (row_after, place_after) = ((pc.list_parent_indices(c).to_numpy(), c.flatten().to_numpy()) for c in (held, swapped))
     score = np.bincount(row, at[1 + place], n)
     change = np.where(named, score - np.bincount(row_after, at[1 + place_after], n), 0)
-    score += at[0]
+    score = score + at[0]  # counts of no features at all are integers
     weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share))
     error = weight * (1 / (1 + np.exp(-np.clip(score, -500, 500))) - toxic)
     return np.array([

@@ -9,6 +9,7 @@ import tracemalloc
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from squall.llm.chat import conversation_paths, format_paths, loss_texts, read_turns
@@ -19,7 +20,7 @@ from squall.llm.line_dedup import remove_repeated_passages
 from squall.llm.sharding import exchange_matrix, hypergeometric, shuffle_into_shards
 from squall.llm.shingle_join import class_meetings, near_duplicate_classes, possible_pairs
 from squall.llm.tokenizing import encode_texts
-from squall.llm.toxicity import fit, fit_on_labels
+from squall.llm.toxicity import _loss_parts, fit, fit_on_labels
 from squall.llm.url_screen import CRAWL_RULES, screen_pages, spam_urls
 from squall.llm.words import ALNUM, split
 
@@ -150,6 +151,13 @@ def test_every_document_shapes_the_latent_space(spark):
     np.testing.assert_allclose(*cosines, atol=1e-4)
 
 
+def test_toxicity_training_takes_batches_without_known_features():
+    none = pa.array([[]], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([pa.array([1], pa.int32()), none, pa.array([False]), none], ["toxic", "held", "names_group", "swapped"])
+    wanted = [[np.log1p(np.exp(-0.5)), -1 / (1 + np.exp(0.5)), 0], [0, 0, 0]]
+    np.testing.assert_allclose(_loss_parts(batch, np.array([0.5, 2.0]), 0.5), wanted)
+
+
 def test_window_sums_match_a_dense_matrix_without_a_vector_for_each_word():
     rng = np.random.default_rng(5)
     sizes = [0, 1, 24, 25, 0, 48, 49, 7000]
